@@ -65,13 +65,18 @@ def daily_mentions(counts: DataFrame, watchlist: Watchlist) -> DataFrame:
     return _unpivot(wide, ["day"], labels, "n")
 
 
-_TRAILING_3 = Window.orderBy("day").rowsBetween(-2, 0)
-_RUNNING = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+def _trailing_3():
+    return Window.orderBy("day").rowsBetween(-2, 0)
+
+
+def _running():
+    return Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _trailing_mean(c: str) -> Column:
     """Mean of this row and the two before it; null until three rows exist."""
-    return F.when(F.count(F.lit(1)).over(_TRAILING_3) == 3, F.avg(c).over(_TRAILING_3))
+    w = _trailing_3()
+    return F.when(F.count(F.lit(1)).over(w) == 3, F.avg(c).over(w))
 
 
 def _timeline_wide(counts: DataFrame, watchlist: Watchlist) -> DataFrame:
@@ -134,7 +139,7 @@ def cumulative_mentions(counts: DataFrame, watchlist: Watchlist) -> DataFrame:
     names = watchlist.names
     wide = _label_counts(counts, ["day"], names)
     running = wide.select(
-        "day", *[F.sum(f"_c{i}").over(_RUNNING).cast("long").alias(f"_c{i}") for i in range(len(names))]
+        "day", *[F.sum(f"_c{i}").over(_running()).cast("long").alias(f"_c{i}") for i in range(len(names))]
     )
     return _unpivot(running, ["day"], names, "total")
 
