@@ -58,16 +58,17 @@ class ArticleStore:
         return _fs_exists(self.spark, f"{self.load_dir(load)}/_SUCCESS")
 
     # -- reads ----------------------------------------------------------
-    def _appended(self, exclude_load: str | None = None) -> DataFrame | None:
+    def _appended(self, exclude_load: str | list[str] | None = None) -> DataFrame | None:
         if not _fs_exists(self.spark, self.articles_dir):
             return None
         schema = T.StructType(NEWS.fields + [T.StructField("load", T.StringType())])
         df = self.spark.read.schema(schema).parquet(self.articles_dir)
-        if exclude_load is not None:
-            df = df.filter(F.col("load") != F.lit(exclude_load))
+        if exclude_load:
+            excluded = [exclude_load] if isinstance(exclude_load, str) else list(exclude_load)
+            df = df.filter(~F.col("load").isin(*excluded))
         return df.select(*NEWS_COLUMNS)
 
-    def articles(self, exclude_load: str | None = None) -> DataFrame:
+    def articles(self, exclude_load: str | list[str] | None = None) -> DataFrame:
         """Every stored article row, optionally without one load (the store
         as it was before that load)."""
         parts = []
@@ -83,6 +84,13 @@ class ArticleStore:
             out = out.unionByName(p)
         return out
 
+    def appended(self) -> DataFrame:
+        """Every row appended by loads (the starting content excluded)."""
+        appended = self._appended()
+        if appended is None:
+            return self.spark.createDataFrame([], NEWS)
+        return appended
+
     def scores(self) -> DataFrame | None:
         if not _fs_exists(self.spark, self.scores_dir):
             return None
@@ -106,7 +114,7 @@ class ArticleStore:
             ]
         )
 
-    def max_id(self, exclude_load: str | None = None) -> int:
+    def max_id(self, exclude_load: str | list[str] | None = None) -> int:
         row = self.articles(exclude_load).agg(F.max("id").alias("m")).first()
         return int(row.m) if row.m is not None else 0
 
@@ -127,6 +135,21 @@ class ArticleStore:
         )
         return int(obs.get["rows"])
 
+    def write_loads(self, rows: DataFrame) -> None:
+        """Write rows carrying a ``load`` column, one folder per load; the
+        loads present in ``rows`` are replaced whole, others are untouched."""
+        (
+            rows.select(*NEWS_COLUMNS, "load")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load")
+            .parquet(self.articles_dir)
+        )
+
+    def read_loads(self, loads: list[str]) -> DataFrame:
+        schema = T.StructType(NEWS.fields + [T.StructField("load", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.articles_dir).filter(F.col("load").isin(*loads))
+
     def write_scores(self, scores: DataFrame, load: str) -> int:
         obs = Observation(f"scored_{load}".replace("-", "_"))
         (

@@ -16,7 +16,7 @@ All paths share one append step (:func:`append_candidates`):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +72,35 @@ def append_candidates(
     return AppendResult(store.read_load(load), added)
 
 
+def append_batches(
+    store: ArticleStore,
+    candidates: DataFrame,
+    row_key: Sequence[str],
+    arrival: Sequence[str],
+    load_of: Callable[[int], str],
+    batch_ids: Sequence[int],
+    null_key: Sequence[str] | None = None,
+) -> DataFrame:
+    """Append several landing batches at once, with the result of appending
+    them one after another in ``batch_id`` order: a URL goes to its earliest
+    batch (even over a lower bucket rank later), and ids run in
+    ``(batch_id, bucket_rank, arrival)`` order.  Each batch becomes its own
+    load; the store is read without these loads, so a retry rewrites them
+    whole.  Returns the appended rows with their ``load``."""
+    loads = [load_of(b) for b in batch_ids]
+    order = ["batch_id", "bucket_rank", *arrival]
+    stored = store.articles(exclude_load=loads)
+    kept = keep_first_per_url(candidates, ["batch_id", *row_key], order, stored_url_set(stored), null_key)
+    first_id = store.max_id(exclude_load=loads) + 1
+    numbered = number_rows(kept, order + [c for c in row_key if c not in order], first_id)
+    load_col = F.lit(None).cast("string")
+    for b in batch_ids:
+        load_col = F.when(F.col("batch_id") == b, F.lit(load_of(b))).otherwise(load_col)
+    rows = numbered.withColumn("sentiment", F.lit(None).cast("string")).withColumn("load", load_col)
+    store.write_loads(rows)
+    return store.read_loads(loads)
+
+
 # -- landed articles ---------------------------------------------------
 
 
