@@ -31,7 +31,8 @@ def classify(df: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 def distinct_seq(df: DataFrame) -> DataFrame:
     """Landed rows repeated with the same ``seq`` are identical copies; keep
-    one.  Runs as a hash aggregate with map-side combine."""
+    one.  Keyed on ``seq`` alone, so long text is carried, not hashed
+    (measured faster than a whole-row ``distinct``)."""
     return df.dropDuplicates(["seq"])
 
 

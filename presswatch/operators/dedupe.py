@@ -53,8 +53,10 @@ def keep_first_per_url(
 
 
 def stored_url_set(news: DataFrame) -> DataFrame:
-    """Distinct non-null URLs of the store (a single pruned column)."""
-    return news.select("url").filter(F.col("url").isNotNull()).distinct()
+    """Non-null URLs of the store (a single pruned column).  Anti- and
+    semi-joins ignore repeats, so no distinct (and no extra shuffle) is
+    needed."""
+    return news.select("url").filter(F.col("url").isNotNull())
 
 
 def new_articles(df: DataFrame, news: DataFrame) -> DataFrame:

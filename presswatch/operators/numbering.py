@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +28,17 @@ def number_rows(
     expression such as a scalar subquery result."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fixed = (
-        df.repartitionByRange(parts, *[F.col(c) for c in order])
-        .sortWithinPartitions(*order)
-        .checkpoint(eager=True)
-    )
+    # The range partitioner samples its input before the shuffle; keep the
+    # input so that the sample and the shuffle read it once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fixed = (
+            source.repartitionByRange(parts, *[F.col(c) for c in order])
+            .sortWithinPartitions(*order)
+            .checkpoint(eager=True)
+        )
+    finally:
+        source.unpersist()
     tagged = fixed.withColumn("_rn_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright(F.col("_rn_mid"), _ROW_BITS).alias("_rn_part"),

@@ -124,33 +124,66 @@ def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRu
         *[F.get("low", F.col("i") - k).alias(f"p{k}") for k in (1, 2, 3)],
         *[F.get("toks", F.col("i") - k).alias(f"r{k}") for k in (1, 2, 3)],
     )
-    lex = lexicon.select(F.lower("token").alias("token"), F.col("valence").cast(_DEC).alias("v0"))
-    hits = tokens.join(lex, "token", "inner")
-    hits = hits.filter(~F.col("token").isin(*rules.boosters, *rules.dampeners))
-
-    sign = F.when(F.col("v0") < 0, F.lit(-1)).otherwise(F.lit(1))
-    v = F.col("v0") + F.when(F.col("mixed_caps") & _is_caps(F.col("raw")), _dec(rules.caps_step) * sign).otherwise(_dec(0))
-    for k, scale in zip((1, 2, 3), rules.distance_scale):
-        prev, prev_raw = F.col(f"p{k}"), F.col(f"r{k}")
-        step = (
-            F.when(prev.isin(*rules.boosters), _dec(rules.booster_step))
-            .when(prev.isin(*rules.dampeners), _dec(-rules.booster_step))
-            .otherwise(_dec(0))
+    lex = lexicon.select(F.lower("token").alias("token"), F.col("valence").cast("double").alias("v0"))
+    hits = tokens.join(lex, "token", "inner").filter(~F.col("token").isin(*rules.boosters, *rules.dampeners))
+
+    # Each rule is its own small column so every stage stays inside
+    # whole-stage code generation.
+    caps = F.col("mixed_caps")
+    staged = hits.select(
+        "id",
+        "at",
+        "but_at",
+        "v0",
+        F.when(F.col("v0") < 0, F.lit(-1.0)).otherwise(F.lit(1.0)).alias("sign"),
+        (caps & _is_caps(F.col("raw"))).alias("caps_word"),
+        *[
+            (
+                F.when(F.col(f"p{k}").isin(*rules.boosters), F.lit(rules.booster_step))
+                .when(F.col(f"p{k}").isin(*rules.dampeners), F.lit(-rules.booster_step))
+                .otherwise(F.lit(0.0))
+            ).alias(f"b{k}")
+            for k in (1, 2, 3)
+        ],
+        *[F.coalesce(caps & _is_caps(F.col(f"r{k}")), F.lit(False)).alias(f"c{k}") for k in (1, 2, 3)],
+        sum(
+            F.coalesce(
+                F.regexp_replace(F.col(f"p{k}"), "'", "").isin(*rules.negations)
+                | F.col(f"p{k}").endswith("n't"),
+                F.lit(False),
+            ).cast("int")
+            for k in (1, 2, 3)
+        ).alias("negations"),
+    )
+    boost = sum(
+        (
+            F.col(f"b{k}")
+            + F.when((F.col(f"b{k}") > 0) & F.col(f"c{k}"), F.lit(rules.caps_step))
+            .when((F.col(f"b{k}") < 0) & F.col(f"c{k}"), F.lit(-rules.caps_step))
+            .otherwise(F.lit(0.0))
         )
-        caps_bonus = F.when(
-            (step != 0) & F.col("mixed_caps") & _is_caps(prev_raw), _dec(rules.caps_step)
-        ).otherwise(_dec(0))
-        v = v + (step + F.when(step > 0, caps_bonus).otherwise(-caps_bonus)) * _dec(scale) * sign
-    for k in (1, 2, 3):
-        prev = F.regexp_replace(F.col(f"p{k}"), "'", "")
-        negated = prev.isin(*rules.negations) | F.col(f"p{k}").endswith("n't")
-        v = F.when(negated, v * _dec(rules.negation_scalar)).otherwise(v)
-    v = (
-        F.when((F.col("but_at") > 0) & (F.col("at") < F.col("but_at")), v * _dec(rules.before_contrast))
-        .when((F.col("but_at") > 0) & (F.col("at") > F.col("but_at")), v * _dec(rules.after_contrast))
-        .otherwise(v)
+        * F.lit(scale)
+        for k, scale in zip((1, 2, 3), rules.distance_scale)
+    )
+    emphasized = staged.select(
+        "id",
+        "at",
+        "but_at",
+        "negations",
+        (
+            F.col("v0")
+            + F.when(F.col("caps_word"), F.lit(rules.caps_step) * F.col("sign")).otherwise(F.lit(0.0))
+            + boost * F.col("sign")
+        ).alias("v1"),
+    )
+    negated = F.col("v1") * F.pow(F.lit(rules.negation_scalar), F.col("negations"))
+    contrast = (
+        F.when((F.col("but_at") > 0) & (F.col("at") < F.col("but_at")), F.lit(rules.before_contrast))
+        .when((F.col("but_at") > 0) & (F.col("at") > F.col("but_at")), F.lit(rules.after_contrast))
+        .otherwise(F.lit(1.0))
     )
-    valences = hits.select("id", v.cast(_DEC).alias("v"), F.lit(None).cast("int").alias("excl"), F.lit(None).cast("int").alias("quest"))
+    v = F.round(negated * contrast, 6)
+    valences = emphasized.select("id", v.cast(_DEC).alias("v"), F.lit(None).cast("int").alias("excl"), F.lit(None).cast("int").alias("quest"))
     base = features.select("id", _dec(0).alias("v"), "excl", "quest")
     summed = valences.unionByName(base).groupBy("id").agg(
         F.sum("v").cast("double").alias("s"), F.max("excl").alias("excl"), F.max("quest").alias("quest")

@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,11 +65,17 @@ def append_candidates(
     """
     order = ["bucket_rank", *arrival]
     stored = store.articles(exclude_load=load)
-    kept = keep_first_per_url(candidates, row_key, order, stored_url_set(stored), null_key)
-    first_id = store.max_id(exclude_load=load) + 1
-    numbered = number_rows(kept, order + [c for c in row_key if c not in order], first_id)
-    rows = numbered.withColumn("sentiment", F.lit(None).cast("string")).select(*NEWS_COLUMNS)
-    added = store.write_load(rows, load)
+    # Candidates feed both the winner aggregate and the rows joined to it;
+    # keep them so parsing and name detection run once.
+    cand = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = keep_first_per_url(cand, row_key, order, stored_url_set(stored), null_key)
+        first_id = store.max_id(exclude_load=load) + 1
+        numbered = number_rows(kept, order + [c for c in row_key if c not in order], first_id)
+        rows = numbered.withColumn("sentiment", F.lit(None).cast("string")).select(*NEWS_COLUMNS)
+        added = store.write_load(rows, load)
+    finally:
+        cand.unpersist()
     return AppendResult(store.read_load(load), added)
 
 
@@ -90,14 +97,18 @@ def append_batches(
     loads = [load_of(b) for b in batch_ids]
     order = ["batch_id", "bucket_rank", *arrival]
     stored = store.articles(exclude_load=loads)
-    kept = keep_first_per_url(candidates, ["batch_id", *row_key], order, stored_url_set(stored), null_key)
-    first_id = store.max_id(exclude_load=loads) + 1
-    numbered = number_rows(kept, order + [c for c in row_key if c not in order], first_id)
-    load_col = F.lit(None).cast("string")
-    for b in batch_ids:
-        load_col = F.when(F.col("batch_id") == b, F.lit(load_of(b))).otherwise(load_col)
-    rows = numbered.withColumn("sentiment", F.lit(None).cast("string")).withColumn("load", load_col)
-    store.write_loads(rows)
+    cand = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = keep_first_per_url(cand, ["batch_id", *row_key], order, stored_url_set(stored), null_key)
+        first_id = store.max_id(exclude_load=loads) + 1
+        numbered = number_rows(kept, order + [c for c in row_key if c not in order], first_id)
+        load_col = F.lit(None).cast("string")
+        for b in batch_ids:
+            load_col = F.when(F.col("batch_id") == b, F.lit(load_of(b))).otherwise(load_col)
+        rows = numbered.withColumn("sentiment", F.lit(None).cast("string")).withColumn("load", load_col)
+        store.write_loads(rows)
+    finally:
+        cand.unpersist()
     return store.read_loads(loads)
 
 
