@@ -184,9 +184,30 @@ def quarantine_documents(docs: DataFrame, catalog: DataFrame, out_dir: str) -> i
 def feed_ingest(
     store: ArticleStore, docs: DataFrame, catalog: DataFrame, watchlist: Watchlist, params: RunParams, load: str
 ) -> AppendResult:
-    quarantine_documents(docs, catalog, f"{store.root}/quarantine/documents/load={load}")
-    cand = feed_candidates(docs, catalog, watchlist, params)
-    return append_candidates(store, cand, ["doc_id", "pos"], FEED_ARRIVAL, load)
+    """Quarantine unusable documents, then append the articles of the rest.
+    Each document is parsed once; the parsed documents feed both steps."""
+    parsed = feed_src.parse_with_catalog(docs, catalog).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_quarantine(
+            feed_src.rejections_of(parsed, docs.columns), f"{store.root}/quarantine/documents/load={load}"
+        )
+        entries = feed_src.entries_of(parsed.filter(F.col("_known")))
+        articles = feed_src.normalize_feed(
+            feed_src.dated_entries(feed_src.attribute_source(entries, catalog))
+        )
+        classified = classify(articles, watchlist).withColumn("politician", F.col("label"))
+        cand = with_store_dates(classified, params)
+        return append_candidates(store, cand, ["doc_id", "pos"], FEED_ARRIVAL, load)
+    finally:
+        parsed.unpersist()
+
+
+def _write_quarantine(rows: DataFrame, out_dir: str) -> int:
+    from pyspark.sql import Observation
+
+    obs = Observation("quarantined")
+    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(out_dir)
+    return int(obs.get["n"])
 
 
 # -- search-API responses ----------------------------------------------
