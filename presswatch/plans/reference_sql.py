@@ -433,3 +433,102 @@ FROM a"""
 # Queries whose result is the report window's rows.
 EXPORT_CSV = DATE_WINDOW
 REPORT_RUN = DATE_WINDOW
+
+ARCHIVE_BACKFILL_INGEST = (
+    "WITH"
+    + _WATCHLIST_RE
+    + """,
+kw AS (
+  SELECT name AS entity, entity_pos,
+         lower(CASE WHEN length(query) >= 2 AND starts_with(query, '"') AND ends_with(query, '"')
+                    THEN substr(query, 2, length(query) - 2) ELSE query END) AS phrase
+  FROM watchlist
+),
+a AS (
+  SELECT seq, source, title, url, published_at AT TIME ZONE 'UTC' AS published_at, content,
+         lower(title) AS lt, lower(content) AS lc
+  FROM archive WHERE lang IN ('en', 'ru')
+),
+m AS (
+  SELECT kw.entity, kw.entity_pos, CAST(date_trunc('month', a.published_at) AS DATE) AS month_start, a.*
+  FROM a JOIN kw
+    ON regexp_matches(a.lt, '(?:^|[^\\pL\\pN_])' || regexp_escape(kw.phrase) || '(?:$|[^\\pL\\pN_])')
+    OR regexp_matches(a.lc, '(?:^|[^\\pL\\pN_])' || regexp_escape(kw.phrase) || '(?:$|[^\\pL\\pN_])')
+  WHERE a.published_at >= TIMESTAMP '2024-09-01' AND a.published_at < TIMESTAMP '2025-02-01'
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY entity, month_start ORDER BY published_at DESC, seq) AS rnk FROM m
+),
+ks AS (SELECT * FROM ranked WHERE rnk <= 100),
+t AS (SELECT ks.*, lower(coalesce(title, '')) || ' ' || lower(coalesce(content, '')) AS text FROM ks),
+h AS (
+  SELECT t.entity, t.month_start, t.rnk,
+         list(wl.name ORDER BY wl.entity_pos) FILTER (WHERE regexp_matches(t.text, wl.re)) AS hits
+  FROM t CROSS JOIN wl GROUP BY 1, 2, 3
+),
+k AS (
+  SELECT t.*, CAST(CASE WHEN len(h.hits) > 1 THEN (SELECT k FROM nwl) + 1
+                        ELSE (SELECT entity_pos FROM wl WHERE wl.name = h.hits[1]) END AS INTEGER) AS bucket_rank
+  FROM t JOIN h USING (entity, month_start, rnk)
+  WHERE len(h.hits) > 0
+),
+win AS (
+  SELECT * FROM k
+  QUALIFY row_number() OVER (
+    PARTITION BY coalesce(url, ''), CASE WHEN url IS NULL THEN seq END
+    ORDER BY bucket_rank, entity_pos, month_start, rnk) = 1
+),
+keep AS (SELECT * FROM win WHERE url IS NULL OR url NOT IN (SELECT url FROM news WHERE url IS NOT NULL))
+SELECT CAST((SELECT max(id) FROM news)
+            + row_number() OVER (ORDER BY bucket_rank, entity_pos, month_start, rnk) AS BIGINT) AS id,
+       source, title, url, published_at, content, entity AS politician, CAST(NULL AS VARCHAR) AS sentiment
+FROM keep"""
+)
+
+BACKFILL_COVERAGE = (
+    "WITH"
+    + _WATCHLIST_RE
+    + """,
+win AS (
+  SELECT name AS entity, CAST(m AS DATE) AS month_start
+  FROM watchlist, generate_series(TIMESTAMP '2024-09-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) g(m)
+),
+r AS (
+  SELECT response_id, entity, month_start,
+         status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+           AND coalesce(json_type(body, '$.data') = 'ARRAY', false) AS usable,
+         body
+  FROM api_responses
+),
+n AS (
+  SELECT response_id, entity, month_start, usable,
+         CASE WHEN usable THEN json_array_length(body, '$.data') ELSE 0 END AS n
+  FROM r
+),
+e AS (
+  SELECT response_id, CAST(unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS INTEGER) AS pos, body
+  FROM r WHERE usable
+),
+t AS (
+  SELECT response_id, pos,
+         lower(coalesce(json_extract_string(body, '$.data[' || pos || '].title'), '')) || ' '
+         || lower(coalesce(json_extract_string(body, '$.data[' || pos || '].description'), '')) AS text
+  FROM e
+),
+hit AS (
+  SELECT t.response_id, t.pos
+  FROM t JOIN wl ON regexp_matches(t.text, wl.re)
+  GROUP BY 1, 2
+),
+per_response AS (
+  SELECT n.*, (SELECT count(*) FROM hit WHERE hit.response_id = n.response_id) AS m FROM n
+)
+SELECT win.entity, win.month_start,
+       CAST(count(p.response_id) AS BIGINT) AS calls,
+       CAST(count(p.response_id) FILTER (WHERE NOT p.usable) AS BIGINT) AS failed,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS articles,
+       CAST(count(p.response_id) FILTER (WHERE p.n = 100) AS BIGINT) AS capped,
+       CAST(coalesce(sum(p.m), 0) AS BIGINT) AS matched
+FROM win LEFT JOIN per_response p ON p.entity = win.entity AND p.month_start = win.month_start
+GROUP BY 1, 2"""
+)
