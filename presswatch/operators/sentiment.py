@@ -9,10 +9,11 @@ library's output.
 
 Plan: each article's token array is built and cleaned with array functions;
 tokens are exploded with their three predecessors carried as columns (so no
-per-token window is needed) and inner-joined to the lexicon, which Spark
+per-token window is needed) and left-joined to the lexicon, which Spark
 broadcasts when it is under the broadcast threshold.  Only lexicon hits
-survive the join; together with one zero row per article they are summed
-per article in a single aggregate that combines map-side.  Valences are
+and one row per article go on to the rule columns, and they are summed per
+article in a single aggregate that combines map-side, so the text is read
+once.  Valences are
 summed as decimals so the result does not depend on row order.
 """
 
@@ -107,31 +108,45 @@ def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRu
         ((n_caps > 0) & (n_caps < F.size("toks"))).alias("mixed_caps"),
         F.array_position(lowered, rules.contrast).alias("but_at"),
     )
+    # posexplode_outer keeps articles without tokens (and stops Spark from
+    # re-evaluating the token array in an inferred non-empty filter).
     tokens = features.select(
         "id",
+        "excl",
+        "quest",
         "mixed_caps",
         "but_at",
-        F.posexplode("low").alias("i", "token"),
+        F.posexplode_outer("low").alias("i", "token"),
         "toks",
         "low",
     ).select(
         "id",
+        "excl",
+        "quest",
         "mixed_caps",
         "but_at",
+        "i",
         (F.col("i") + 1).alias("at"),
         "token",
         F.get("toks", F.col("i")).alias("raw"),
         *[F.get("low", F.col("i") - k).alias(f"p{k}") for k in (1, 2, 3)],
         *[F.get("toks", F.col("i") - k).alias(f"r{k}") for k in (1, 2, 3)],
     )
-    lex = lexicon.select(F.lower("token").alias("token"), F.col("valence").cast("double").alias("v0"))
-    hits = tokens.join(lex, "token", "inner").filter(~F.col("token").isin(*rules.boosters, *rules.dampeners))
+    lex = lexicon.select(F.lower("token").alias("token"), F.col("valence").cast("double").alias("_v"))
+    # Only lexicon words carry a valence (rule words never do); every article
+    # keeps its first row so that text without lexicon words scores 0.
+    joined = tokens.join(lex, "token", "left").withColumn(
+        "v0", F.when(~F.col("token").isin(*rules.boosters, *rules.dampeners), F.col("_v"))
+    )
+    hits = joined.filter(F.col("v0").isNotNull() | F.col("i").isNull() | (F.col("i") == 0))
 
     # Each rule is its own small column so every stage stays inside
     # whole-stage code generation.
     caps = F.col("mixed_caps")
     staged = hits.select(
         "id",
+        "excl",
+        "quest",
         "at",
         "but_at",
         "v0",
@@ -167,6 +182,8 @@ def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRu
     )
     emphasized = staged.select(
         "id",
+        "excl",
+        "quest",
         "at",
         "but_at",
         "negations",
@@ -183,10 +200,10 @@ def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRu
         .otherwise(F.lit(1.0))
     )
     v = F.round(negated * contrast, 6)
-    valences = emphasized.select("id", v.cast(_DEC).alias("v"), F.lit(None).cast("int").alias("excl"), F.lit(None).cast("int").alias("quest"))
-    base = features.select("id", _dec(0).alias("v"), "excl", "quest")
-    summed = valences.unionByName(base).groupBy("id").agg(
-        F.sum("v").cast("double").alias("s"), F.max("excl").alias("excl"), F.max("quest").alias("quest")
+    summed = emphasized.groupBy("id").agg(
+        F.coalesce(F.sum(v.cast(_DEC)), _dec(0)).cast("double").alias("s"),
+        F.max("excl").alias("excl"),
+        F.max("quest").alias("quest"),
     )
     amp = F.col("excl") * F.lit(rules.exclaim_step) + F.when(
         F.col("quest") > 1,
