@@ -27,3 +27,34 @@ def test_approx_distinct_urls_is_within_tolerance(spark, folder):
         true = len(exact_urls.get(b, ()))
         allowed = 2 if true < 40 else 0.05 * true
         assert abs(d - true) <= allowed, (b, d, true)
+
+
+def test_store_integrity_check_finds_each_problem(spark):
+    import datetime as dt
+
+    from presswatch.config import Watchlist
+    from presswatch.operators.quality import store_integrity_check
+
+    from .builders import news_rows, watchlist_df
+
+    # A store broken on purpose; the rows are made up for the test.
+    t = dt.datetime(2024, 10, 1)
+    news = news_rows(
+        spark,
+        [
+            (1, "s", "t", "https://d.example/1", t, "", "Vorlakis", None),
+            (2, "s", "t", "https://d.example/1", t, "", "Ostrenko", "positive"),
+            (3, "s", "t", None, t, "", "Nobody", "neutral"),
+            (4, "s", "t", None, t, "", "Mixed", "great"),
+            (5, None, "t", "", t, "", "Qiao", None),
+            (6, "s", "t", "https://D.example/1", t, "", "Vorlakis", None),
+        ],
+    )
+    got = {tuple(r) for r in store_integrity_check(news, Watchlist.from_df(watchlist_df(spark))).collect()}
+    assert got == {
+        (1, "duplicate_url"),
+        (2, "duplicate_url"),
+        (3, "bad_label"),
+        (4, "bad_sentiment"),
+        (5, "null_field"),
+    }
