@@ -48,10 +48,23 @@ def keep_first_per_url(
     """
     winners = url_winners(df, row_key, order, null_key)
     if stored_urls is not None:
-        winners = winners.join(stored_urls, "url", "left_anti")
+        winners = winners.join(already_stored(stored_urls, winners), "url", "left_anti")
     return df.join(winners.select(*row_key), list(row_key), "left_semi")
 
 
+def already_stored(stored_urls: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored URLs that occur in ``batch``.
+
+    The store is the large side and a batch is usually small: filtering the
+    store's URL column by the batch's URLs with a semi-join lets Spark
+    broadcast the batch side when it is under the broadcast threshold, so
+    the store is scanned and filtered without being shuffled.  A large
+    batch falls back to a shuffle join.  The result is small either way.
+    """
+    batch_urls = batch.select("url").filter(F.col("url").isNotNull())
+    return stored_urls.join(batch_urls, "url", "left_semi")
+
+
 def stored_url_set(news: DataFrame) -> DataFrame:
     """Non-null URLs of the store (a single pruned column).  Anti- and
     semi-joins ignore repeats, so no distinct (and no extra shuffle) is
