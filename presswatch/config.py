@@ -43,6 +43,7 @@ class RunParams:
     per_window_limit: int = 100
     top_sources: int = 20
     top_sentiment_sources: int = 15
+    late_days: int = 20
 
     def start_col(self) -> Column:
         return F.lit(self.start).cast("timestamp")

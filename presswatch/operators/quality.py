@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswatch.config import MIXED, SENTIMENTS, Watchlist
+from presswatch.config import MIXED, SENTIMENTS, RunParams, Watchlist
+from presswatch.functions.dates import utc_timestamp
+from presswatch.operators.classify import distinct_seq
 from presswatch.functions.text import article_text, entity_hits
 from presswatch.sources import api as api_src
 from presswatch.sources import feeds as feed_src
@@ -96,6 +98,25 @@ def backfill_coverage(responses: DataFrame, windows: DataFrame, watchlist: Watch
     )
 
 
+def landing_lateness(raw: DataFrame, params: RunParams) -> DataFrame:
+    """Per landing batch: distinct landed articles, how many carry no
+    readable publication time, how many were published more than
+    ``late_days`` before landing (late), how many after landing (future),
+    and the mean delay in hours over the dated, not-future articles.
+    Publication times are read as true UTC instants (offsets applied)."""
+    ts, fallback = utc_timestamp(F.col("published_raw"), params.as_of_col())
+    rows = distinct_seq(raw).select("batch_id", "landed_at", F.when(~fallback, ts).alias("pub"))
+    late_cutoff = F.col("landed_at") - F.make_dt_interval(F.lit(params.late_days))
+    delay_hours = (F.unix_seconds("landed_at") - F.unix_seconds("pub")) / F.lit(3600.0)
+    return rows.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("pub").isNull()).alias("undated"),
+        F.count_if(F.col("pub") < late_cutoff).alias("late"),
+        F.count_if(F.col("pub") > F.col("landed_at")).alias("future"),
+        F.avg(F.when(F.col("pub") <= F.col("landed_at"), delay_hours)).alias("mean_delay_hours"),
+    )
+
+
 def approx_distinct_urls(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per landing batch: exact row count and a HyperLogLog++ estimate of
     distinct non-empty URLs (fixed-size sketch per batch, merged map-side)."""

@@ -532,3 +532,30 @@ SELECT win.entity, win.month_start,
 FROM win LEFT JOIN per_response p ON p.entity = win.entity AND p.month_start = win.month_start
 GROUP BY 1, 2"""
 )
+
+LANDING_LATENESS = """
+WITH r AS (SELECT DISTINCT seq, batch_id, landed_at AT TIME ZONE 'UTC' AS landed_at, published_raw FROM raw_articles),
+m AS (
+  SELECT seq, batch_id, landed_at,
+         regexp_full_match(published_raw,
+           '([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})(\\.[0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?') AS ok,
+         regexp_extract(published_raw,
+           '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})(\\.[0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?$',
+           ['wall', 'frac', 'zone', 'sign', 'hh', 'mm']) AS g
+  FROM r
+),
+p AS (
+  SELECT batch_id, landed_at,
+         CASE WHEN ok THEN try_strptime(g.wall, '%Y-%m-%dT%H:%M:%S')
+              - to_seconds((CASE WHEN g.sign = '-' THEN -1 ELSE 1 END)
+                  * (coalesce(TRY_CAST(nullif(g.hh, '') AS INTEGER), 0) * 3600
+                     + coalesce(TRY_CAST(nullif(g.mm, '') AS INTEGER), 0) * 60)) END AS pub
+  FROM m
+)
+SELECT batch_id,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE pub IS NULL) AS BIGINT) AS undated,
+       CAST(count(*) FILTER (WHERE pub < landed_at - INTERVAL 20 DAY) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE pub > landed_at) AS BIGINT) AS future,
+       avg((epoch(landed_at) - epoch(pub)) / 3600.0) FILTER (WHERE pub <= landed_at) AS mean_delay_hours
+FROM p GROUP BY batch_id"""

@@ -72,6 +72,11 @@ def run_store_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.store_integrity_check(read_table(spark, tables_dir, "news"), read_watchlist(spark, tables_dir))
 
 
+def run_landing_lateness(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
+    ensure_utc(spark)
+    return quality.landing_lateness(read_table(spark, tables_dir, "raw_articles"), params)
+
+
 def run_approx_distinct_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.approx_distinct_urls(read_table(spark, tables_dir, "raw_articles"))
 
