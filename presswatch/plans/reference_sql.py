@@ -318,7 +318,7 @@ NEW_ARTICLES = """
 SELECT DISTINCT seq, url FROM raw_articles
 WHERE url IS NULL OR url NOT IN (SELECT url FROM news WHERE url IS NOT NULL)"""
 
-_APPEND_BASE = (
+_LANDED_CANDIDATES = (
     _CLASSIFIED
     + """,
 d1 AS (SELECT k.*, regexp_replace(published_raw, 'Z+$', '') AS s FROM k),
@@ -332,7 +332,12 @@ cand AS (
                   TIMESTAMP '2025-01-15 12:00:00') AS published_at,
          CASE WHEN origin = 'api' THEN searched ELSE label END AS politician
   FROM d3
-),
+)"""
+)
+
+_APPEND_BASE = (
+    _LANDED_CANDIDATES
+    + """,
 win AS (
   SELECT * FROM cand
   WHERE url IS NULL
@@ -403,8 +408,8 @@ m AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY entity, month_start ORDER BY ts DESC, seq) AS rank FROM m)
 SELECT entity, month_start, CAST(rank AS INTEGER) AS rank, seq FROM r WHERE rank <= 100"""
 
-_API_ARTICLES = """
-WITH ok AS (
+_API_CTES = """
+ok AS (
   SELECT response_id, entity, month_start, CAST(body AS JSON) AS j FROM api_responses
   WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'
 ),
@@ -423,6 +428,8 @@ a AS (
   FROM e
 )"""
 
+_API_ARTICLES = "WITH" + _API_CTES
+
 API_ARTICLES = _API_ARTICLES + "\nSELECT * FROM a"
 
 NORMALIZE_API = _API_ARTICLES + """
@@ -559,3 +566,107 @@ SELECT batch_id,
        CAST(count(*) FILTER (WHERE pub > landed_at) AS BIGINT) AS future,
        avg((epoch(landed_at) - epoch(pub)) / 3600.0) FILTER (WHERE pub <= landed_at) AS mean_delay_hours
 FROM p GROUP BY batch_id"""
+
+# Landed batches applied one after another: a URL goes to its earliest batch,
+# ids run in (batch_id, bucket_rank, seq) order.
+_INCREMENTAL = (
+    _LANDED_CANDIDATES
+    + """,
+win AS (
+  SELECT * FROM cand
+  WHERE url IS NULL
+     OR seq = (SELECT min_by(c2.seq, (c2.batch_id, c2.bucket_rank, c2.seq)) FROM cand c2 WHERE c2.url = cand.url)
+),
+keep AS (SELECT * FROM win WHERE url IS NULL OR url NOT IN (SELECT url FROM news WHERE url IS NOT NULL)),
+inc AS (
+  SELECT CAST((SELECT max(id) FROM news) + row_number() OVER (ORDER BY batch_id, bucket_rank, seq) AS BIGINT) AS id,
+         source, title, url, published_at, content, politician, CAST(NULL AS VARCHAR) AS sentiment
+  FROM keep
+)"""
+)
+
+INCREMENTAL_INGEST = _INCREMENTAL + "\nSELECT * FROM inc"
+
+LIVE_DAILY_MENTIONS = (
+    _INCREMENTAL
+    + ","
+    + _LABELS
+    + """,
+allrows AS (
+  SELECT published_at AT TIME ZONE 'UTC' AS published_at, politician FROM news
+  UNION ALL
+  SELECT published_at, politician FROM inc
+),
+w AS (
+  SELECT * FROM allrows
+  WHERE published_at BETWEEN TIMESTAMP '2024-09-01 00:00:00' AND TIMESTAMP '2025-01-15 12:00:00'
+),
+days AS (SELECT DISTINCT CAST(published_at AS DATE) AS day FROM w),
+c AS (SELECT CAST(published_at AS DATE) AS day, politician, count(*) AS n FROM w GROUP BY 1, 2)
+SELECT d.day, l.politician, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM days d CROSS JOIN labels l
+LEFT JOIN c ON c.day = d.day AND c.politician = l.politician"""
+)
+
+# Search-API articles naming a tracked person, labelled with the person
+# searched, dated by the store rule, with arrival order columns.
+_API_CANDIDATES = (
+    "WITH"
+    + _WATCHLIST_RE
+    + ","
+    + _API_CTES
+    + """,
+ra AS (
+  SELECT a.*, r.fetched_at, r.batch_id,
+         coalesce((SELECT entity_pos FROM wl WHERE wl.name = a.entity), (SELECT k FROM nwl) + 1) AS entity_pos,
+         coalesce(a.source, '') AS src, coalesce(a.title, '') AS ttl, coalesce(a.description, '') AS body_text
+  FROM a JOIN api_responses r USING (response_id)
+),
+t AS (SELECT ra.*, lower(ttl) || ' ' || lower(body_text) AS text FROM ra),
+h AS (
+  SELECT t.response_id, t.pos,
+         list(wl.name ORDER BY wl.entity_pos) FILTER (WHERE regexp_matches(t.text, wl.re)) AS hits
+  FROM t CROSS JOIN wl GROUP BY 1, 2
+),
+k AS (
+  SELECT t.*, CAST(CASE WHEN len(h.hits) > 1 THEN (SELECT k FROM nwl) + 1
+                        ELSE (SELECT entity_pos FROM wl WHERE wl.name = h.hits[1]) END AS INTEGER) AS bucket_rank
+  FROM t JOIN h USING (response_id, pos)
+  WHERE len(h.hits) > 0
+),
+d1 AS (SELECT k.*, regexp_replace(published_at, 'Z+$', '') AS s FROM k),
+d2 AS (SELECT d1.* REPLACE (CASE WHEN strpos(s, '+') > 0 THEN split_part(s, '+', 1) ELSE s END AS s) FROM d1),
+d3 AS (SELECT d2.* REPLACE (CASE WHEN strpos(s, '.') > 0 THEN split_part(s, '.', 1) ELSE s END AS s) FROM d2),
+cand AS (
+  SELECT d3.*,
+         coalesce(CASE WHEN published_at IS NOT NULL AND published_at <> ''
+                        AND regexp_full_match(s, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+                       THEN try_strptime(s, '%Y-%m-%dT%H:%M:%S') END,
+                  TIMESTAMP '2025-01-15 12:00:00') AS ts
+  FROM d3
+)"""
+)
+
+
+def _api_append(order: str) -> str:
+    return (
+        _API_CANDIDATES
+        + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY {order}) AS rn FROM cand
+),
+keep AS (
+  SELECT * FROM ranked
+  WHERE url IS NULL OR (rn = 1 AND url NOT IN (SELECT url FROM news WHERE url IS NOT NULL))
+)
+SELECT CAST((SELECT max(id) FROM news) + row_number() OVER (ORDER BY {order}) AS BIGINT) AS id,
+       src AS source, ttl AS title, url, ts AS published_at, body_text AS content, entity AS politician,
+       CAST(NULL AS VARCHAR) AS sentiment
+FROM keep"""
+    )
+
+
+API_BACKFILL_INGEST = _api_append("bucket_rank, fetched_at, entity_pos, month_start, response_id, pos")
+
+# Landing batches in order: an earlier batch wins a URL.
+API_STREAM_INGEST = _api_append("batch_id, bucket_rank, fetched_at, entity_pos, month_start, response_id, pos")
