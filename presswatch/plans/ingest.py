@@ -169,16 +169,17 @@ FEED_ARRIVAL = ["fetched_at", "feed_pos", "doc_id", "pos"]
 def quarantine_documents(docs: DataFrame, catalog: DataFrame, out_dir: str) -> int:
     """Write rejected documents with their bodies and reasons; returns how
     many there were."""
-    from pyspark.sql import Observation
+    return write_quarantine(feed_src.rejected_documents(docs, catalog), out_dir)
 
-    obs = Observation("rejected_documents")
-    (
-        feed_src.rejected_documents(docs, catalog)
-        .observe(obs, F.count(F.lit(1)).alias("n"))
-        .write.mode("overwrite")
-        .parquet(out_dir)
-    )
-    return int(obs.get["n"])
+
+def feed_candidates_parsed(
+    parsed: DataFrame, catalog: DataFrame, watchlist: Watchlist, params: RunParams
+) -> DataFrame:
+    """Feed candidates from documents already parsed with the catalog flag."""
+    entries = feed_src.entries_of(parsed.filter(F.col("_known")))
+    articles = feed_src.normalize_feed(feed_src.dated_entries(feed_src.attribute_source(entries, catalog)))
+    classified = classify(articles, watchlist).withColumn("politician", F.col("label"))
+    return with_store_dates(classified, params)
 
 
 def feed_ingest(
@@ -188,21 +189,18 @@ def feed_ingest(
     Each document is parsed once; the parsed documents feed both steps."""
     parsed = feed_src.parse_with_catalog(docs, catalog).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_quarantine(
+        write_quarantine(
             feed_src.rejections_of(parsed, docs.columns), f"{store.root}/quarantine/documents/load={load}"
         )
-        entries = feed_src.entries_of(parsed.filter(F.col("_known")))
-        articles = feed_src.normalize_feed(
-            feed_src.dated_entries(feed_src.attribute_source(entries, catalog))
-        )
-        classified = classify(articles, watchlist).withColumn("politician", F.col("label"))
-        cand = with_store_dates(classified, params)
+        cand = feed_candidates_parsed(parsed, catalog, watchlist, params)
         return append_candidates(store, cand, ["doc_id", "pos"], FEED_ARRIVAL, load)
     finally:
         parsed.unpersist()
 
 
-def _write_quarantine(rows: DataFrame, out_dir: str) -> int:
+def write_quarantine(rows: DataFrame, out_dir: str) -> int:
+    """Write quarantined rows; returns how many there were (observed during
+    the write)."""
     from pyspark.sql import Observation
 
     obs = Observation("quarantined")
