@@ -270,19 +270,22 @@ def archive_ingest(
 # -- both ingest paths in one run --------------------------------------
 
 
+# Arrival order of the combined landing set: feed rows first (by fetch
+# time, catalog position, document, entry), then API rows (by fetch time,
+# searched person, month, response, position).  The key is unique per row.
 UNION_ARRIVAL = ["_part", "fetched_at", "_k1", "_k2", "_k3", "pos"]
 
+_UNION_COLUMNS = ["origin", "searched", "source", "title", "url", "published_raw", "content"]
 
-def union_articles(
-    docs: DataFrame, catalog: DataFrame, responses: DataFrame, watchlist: Watchlist
-) -> DataFrame:
-    """Feed and search-API article rows in one landing set, all rows kept,
-    numbered ``arrival`` 1.. with feed rows first."""
-    feed = feed_src.feed_articles(docs, catalog).select(
+
+def _feed_landing(articles: DataFrame) -> DataFrame:
+    return articles.select(
         F.lit(0).alias("_part"),
         "fetched_at",
         F.col("feed_pos").alias("_k1"),
-        F.lit(None).cast("date").alias("_k2"),
+        # A constant for feed rows keeps the key non-null, so it can be
+        # joined on; it does not change the order inside the feed part.
+        F.lit("1970-01-01").cast("date").alias("_k2"),
         F.col("doc_id").alias("_k3"),
         "pos",
         F.lit("feed").alias("origin"),
@@ -293,7 +296,11 @@ def union_articles(
         "published_raw",
         "content",
     )
-    api = api_src.normalize_api(api_src.api_articles(api_src.responses_with_rank(responses, watchlist))).select(
+
+
+def _api_landing(responses: DataFrame, watchlist: Watchlist) -> DataFrame:
+    rows = api_src.normalize_api(api_src.api_articles(api_src.responses_with_rank(responses, watchlist)))
+    return rows.select(
         F.lit(1).alias("_part"),
         "fetched_at",
         F.col("entity_pos").alias("_k1"),
@@ -308,8 +315,16 @@ def union_articles(
         "published_raw",
         "content",
     )
-    numbered = number_rows(feed.unionByName(api), UNION_ARRIVAL, 1, name="arrival")
-    return numbered.select("arrival", "origin", "searched", "source", "title", "url", "published_raw", "content")
+
+
+def union_articles(
+    docs: DataFrame, catalog: DataFrame, responses: DataFrame, watchlist: Watchlist
+) -> DataFrame:
+    """Feed and search-API article rows in one landing set, all rows kept,
+    numbered ``arrival`` 1.. with feed rows first."""
+    landed = _feed_landing(feed_src.feed_articles(docs, catalog)).unionByName(_api_landing(responses, watchlist))
+    numbered = number_rows(landed, UNION_ARRIVAL, 1, name="arrival")
+    return numbered.select("arrival", *_UNION_COLUMNS)
 
 
 def combined_ingest(
@@ -321,12 +336,26 @@ def combined_ingest(
     params: RunParams,
     load: str,
 ) -> AppendResult:
-    quarantine_documents(docs, catalog, f"{store.root}/quarantine/documents/load={load}")
-    quarantine_responses(responses, f"{store.root}/quarantine/responses/load={load}")
-    landed = union_articles(docs, catalog, responses, watchlist)
-    labelled = label_for_store(classify(landed, watchlist))
-    cand = with_store_dates(labelled, params)
-    return append_candidates(store, cand, ["arrival"], ["arrival"], load)
+    """Both ingest paths in one append, one stored row per URL across them.
+
+    Documents are parsed once for the quarantine and the entries.  The
+    landing set is ordered by its composite arrival key directly; numbering
+    it first would add a pass without changing the order.
+    """
+    parsed = feed_src.parse_with_catalog(docs, catalog).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_quarantine(
+            feed_src.rejections_of(parsed, docs.columns), f"{store.root}/quarantine/documents/load={load}"
+        )
+        quarantine_responses(responses, f"{store.root}/quarantine/responses/load={load}")
+        entries = feed_src.entries_of(parsed.filter(F.col("_known")))
+        feed = feed_src.normalize_feed(feed_src.dated_entries(feed_src.attribute_source(entries, catalog)))
+        landed = _feed_landing(feed).unionByName(_api_landing(responses, watchlist))
+        labelled = label_for_store(classify(landed, watchlist))
+        cand = with_store_dates(labelled, params)
+        return append_candidates(store, cand, UNION_ARRIVAL, UNION_ARRIVAL, load)
+    finally:
+        parsed.unpersist()
 
 
 # -- jobs over a table folder ------------------------------------------
