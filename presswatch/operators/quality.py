@@ -107,13 +107,16 @@ def landing_lateness(raw: DataFrame, params: RunParams) -> DataFrame:
     ts, fallback = utc_timestamp(F.col("published_raw"), params.as_of_col())
     rows = distinct_seq(raw).select("batch_id", "landed_at", F.when(~fallback, ts).alias("pub"))
     late_cutoff = F.col("landed_at") - F.make_dt_interval(F.lit(params.late_days))
-    delay_hours = (F.unix_seconds("landed_at") - F.unix_seconds("pub")) / F.lit(3600.0)
+    # Whole seconds: an average of integers does not depend on summation order.
+    delay_seconds = F.unix_seconds("landed_at") - F.unix_seconds("pub")
     return rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("pub").isNull()).alias("undated"),
         F.count_if(F.col("pub") < late_cutoff).alias("late"),
         F.count_if(F.col("pub") > F.col("landed_at")).alias("future"),
-        F.avg(F.when(F.col("pub") <= F.col("landed_at"), delay_hours)).alias("mean_delay_hours"),
+        (F.avg(F.when(F.col("pub") <= F.col("landed_at"), delay_seconds)) / F.lit(3600.0)).alias(
+            "mean_delay_hours"
+        ),
     )
 
 

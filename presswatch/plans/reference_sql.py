@@ -132,7 +132,7 @@ s AS (
   GROUP BY 1, 2
 )
 SELECT politician, sentiment, CAST(n AS BIGINT) AS n,
-       CAST(100.0 * n / sum(n) OVER (PARTITION BY politician) AS DOUBLE) AS pct
+       CAST(100.0 AS DOUBLE) * n / sum(n) OVER (PARTITION BY politician) AS pct
 FROM s"""
 )
 
@@ -564,7 +564,7 @@ SELECT batch_id,
        CAST(count(*) FILTER (WHERE pub IS NULL) AS BIGINT) AS undated,
        CAST(count(*) FILTER (WHERE pub < landed_at - INTERVAL 20 DAY) AS BIGINT) AS late,
        CAST(count(*) FILTER (WHERE pub > landed_at) AS BIGINT) AS future,
-       avg((epoch(landed_at) - epoch(pub)) / 3600.0) FILTER (WHERE pub <= landed_at) AS mean_delay_hours
+       avg(CAST(epoch(landed_at) - epoch(pub) AS BIGINT)) FILTER (WHERE pub <= landed_at) / 3600.0 AS mean_delay_hours
 FROM p GROUP BY batch_id"""
 
 # Landed batches applied one after another: a URL goes to its earliest batch,
