@@ -155,23 +155,9 @@ def ingest_rejections(store: ArticleStore, raw: DataFrame, watchlist: Watchlist,
 # -- feed documents ----------------------------------------------------
 
 
-def feed_candidates(docs: DataFrame, catalog: DataFrame, watchlist: Watchlist, params: RunParams) -> DataFrame:
-    """Articles of catalog-feed documents, classified (the detected label is
-    stored) and dated; arrival is ``(fetched_at, feed_pos, doc_id, pos)``."""
-    articles = feed_src.feed_articles(docs, catalog)
-    classified = classify(articles, watchlist).withColumn("politician", F.col("label"))
-    return with_store_dates(classified, params)
-
-
 FEED_ARRIVAL = ["fetched_at", "feed_pos", "doc_id", "pos"]
 
 
-def quarantine_documents(docs: DataFrame, catalog: DataFrame, out_dir: str) -> int:
-    """Write rejected documents with their bodies and reasons; returns how
-    many there were."""
-    return write_quarantine(feed_src.rejected_documents(docs, catalog), out_dir)
-
-
 def feed_candidates_parsed(
     parsed: DataFrame, catalog: DataFrame, watchlist: Watchlist, params: RunParams
 ) -> DataFrame:

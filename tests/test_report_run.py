@@ -49,3 +49,19 @@ def test_csv_quotes_and_empty_values(spark, tmp_path):
     text = "\n".join(_csv_lines(os.path.join(out, "news_csv")))
     assert '1,"a, b","say ""hi""",,2024-10-01 08:05:06,"line1\nline2",Vorlakis,' in text
     assert "2,,t,,2024-10-02 00:00:00,,Mixed,neutral" in text
+
+
+def test_csv_reads_back_unchanged(spark, tables_dir, tmp_path):
+    from presswatch.operators.exports import read_csv_export
+    from presswatch.plans.reports import run_date_window
+
+    out = str(tmp_path / "reports")
+    window = run_date_window(spark, tables_dir)
+    report_run(window, watchlist_df(spark), out, RunParams())
+    back = read_csv_export(spark, os.path.join(out, "news_csv"))
+
+    def key(df):
+        # CSV cannot tell a null URL from an empty one; compare them alike.
+        return sorted(tuple("" if (c == 3 and v is None) else v for c, v in enumerate(r)) for r in df.collect())
+
+    assert key(back) == key(window)
