@@ -121,6 +121,27 @@ class ArticleStore:
     def read_load(self, load: str) -> DataFrame:
         return self.spark.read.schema(NEWS).parquet(self.load_dir(load))
 
+    # -- maintenance ----------------------------------------------------
+    def compact(self, target_root: str) -> "ArticleStore":
+        """Write the store's current content, labels folded in, as the base
+        of a new store at ``target_root`` and return it.
+
+        Reads of the new store need no score join and no per-load folders.
+        The progress of landing batches is carried over, so streams resumed
+        against the new store do not apply completed batches again.  This
+        store is left as it is; switch readers over once the call returns.
+        """
+        target = target_root.rstrip("/")
+        base = f"{target}/base"
+        self.news().repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(base)
+        progress = f"{self.root}/progress"
+        if _fs_exists(self.spark, progress):
+            schema = "batch_id int, epoch long, added long"
+            self.spark.read.schema(schema).parquet(progress).write.mode("overwrite").partitionBy(
+                "epoch"
+            ).parquet(f"{target}/progress")
+        return ArticleStore(self.spark, target, base=base)
+
     # -- writes ---------------------------------------------------------
     def write_load(self, rows: DataFrame, load: str) -> int:
         """Write one load's rows (store columns); returns the row count,

@@ -94,3 +94,18 @@ def test_landed_dates_use_the_store_rule(spark, store):
     got = {r.url: r.published_at for r in res.rows.collect()}
     assert got == {"u1": dt.datetime(2025, 1, 15, 12, 0), "u2": dt.datetime(2024, 12, 1, 10, 0)}
     assert res.rows.filter(F.col("sentiment").isNotNull()).count() == 0
+
+
+def test_compaction_folds_labels_and_keeps_content(spark, store, tmp_path):
+    from presswatch.plans.sentiment import sentiment_backfill
+    from presswatch.schemas import LEXICON
+    from decimal import Decimal
+
+    _append(spark, store, [{"seq": 1, "title": "Vorlakis has a good day", "url": "https://e.example/1"}], "one")
+    lexicon = spark.createDataFrame([("good", Decimal("1.90"))], LEXICON)
+    sentiment_backfill(store, lexicon, "scores-1")
+    compacted = store.compact(str(tmp_path / "generation-2"))
+    assert sorted(tuple(r) for r in compacted.news().collect()) == sorted(tuple(r) for r in store.news().collect())
+    assert compacted.scores() is None
+    assert compacted.max_id() == store.max_id()
+    assert compacted.news().filter(F.col("sentiment").isNull()).count() == 0

@@ -80,3 +80,30 @@ def test_stream_equals_batches_in_order_across_restart_and_replay(spark, tmp_pat
     assert _rows(store.appended()) == expected
     added = {r.batch_id: r.added for r in S.progress(store).collect()}
     assert added == {0: 2, 1: 1, 2: 2}
+
+
+def test_stream_resumes_against_a_compacted_store(spark, tmp_path):
+    wl = Watchlist.from_df(watchlist_df(spark))
+    params = RunParams()
+    seed = str(tmp_path / "seed")
+    _seed(spark, seed)
+    landing = str(tmp_path / "landing")
+    checkpoint = str(tmp_path / "checkpoint")
+    store = ArticleStore(spark, str(tmp_path / "store"), base=seed)
+
+    def run(target):
+        stream = S.landing_stream(spark, landing, RAW_ARTICLES)
+        S.run_until_caught_up(stream, S.landed_applier(target, wl, params), checkpoint)
+
+    _land(spark, landing, 0)
+    _land(spark, landing, 1)
+    run(store)
+    compacted = store.compact(str(tmp_path / "generation-2"))
+    before = _rows(compacted.news())
+    _land(spark, landing, 1)  # a completed batch lands again
+    run(compacted)
+    assert _rows(compacted.news()) == before
+    _land(spark, landing, 2)
+    run(compacted)
+    added = {r.batch_id: r.added for r in S.progress(compacted).collect()}
+    assert added == {0: 2, 1: 1, 2: 2}
