@@ -7,7 +7,8 @@ normalised to a compound score in [-1, 1].  The lexicon is a table and the
 rule words are parameters; no claim is made to match any particular
 library's output.
 
-Plan: each article's token array is built and cleaned with array functions;
+Plan: each article's text is cleaned with regex replacements and split into
+tokens;
 tokens are exploded with their three predecessors carried as columns (so no
 per-token window is needed) and left-joined to the lexicon, which Spark
 broadcasts when it is under the broadcast threshold.  Only lexicon hits
@@ -26,9 +27,6 @@ from pyspark.sql import functions as F
 
 from presswatch.config import RunParams
 
-# Punctuation stripped from both ends of a token.
-_EDGE_PUNCT = r"^[\p{Punct}\p{IsPunctuation}]+|[\p{Punct}\p{IsPunctuation}]+$"
-
 _DEC = "decimal(20,6)"
 
 
@@ -69,22 +67,33 @@ def _dec(x: float | Column) -> Column:
     return (x if isinstance(x, Column) else F.lit(x)).cast(_DEC)
 
 
-def _clean_tokens(text: Column) -> Column:
-    """Whitespace tokens with edge punctuation stripped (kept as written when
-    stripping would leave two characters or fewer), one-character tokens
-    dropped."""
-    raw = F.filter(F.split(text, r"\s+"), lambda t: t != "")
-    stripped = F.transform(
-        raw,
-        lambda t: F.when(F.length(F.regexp_replace(t, _EDGE_PUNCT, "")) <= 2, t).otherwise(
-            F.regexp_replace(t, _EDGE_PUNCT, "")
-        ),
-    )
-    return F.filter(stripped, lambda t: F.length(t) > 1)
+# Punctuation as stripped from token edges.
+_PUNCT = r"\p{Punct}\p{IsPunctuation}"
+# A whitespace token whose text without edge punctuation keeps at least three
+# characters; group 1 is that text.
+_STRIPPABLE = rf"(?<!\S)[{_PUNCT}]*([^\s{_PUNCT}]\S+?[^\s{_PUNCT}])[{_PUNCT}]*(?!\S)"
+_ONE_CHAR = r"(?<!\S)\S(?!\S)"
+_EDGE_SPACE = r"^\s+|\s+$"
+# A token with an upper-case letter and no lower-case letter (words in
+# scripts without case never count as written in capitals).
+_ALL_CAPS = r"(?<!\S)[^\s\p{Ll}\p{Lt}]*\p{Lu}[^\s\p{Ll}\p{Lt}]*(?!\S)"
+
+
+def _clean_text(text: Column) -> Column:
+    """The text with edge punctuation stripped from each whitespace token
+    (kept as written when stripping would leave two characters or fewer) and
+    one-character tokens dropped.  Plain regex replacements over the whole
+    text keep this step inside code generation."""
+    stripped = F.regexp_replace(text, _STRIPPABLE, "$1")
+    return F.regexp_replace(F.regexp_replace(stripped, _ONE_CHAR, ""), _EDGE_SPACE, "")
+
+
+def _tokens(clean: Column) -> Column:
+    return F.when(clean == "", F.array().cast("array<string>")).otherwise(F.split(clean, r"\s+"))
 
 
 def _is_caps(t: Column) -> Column:
-    return t.rlike(r"\p{L}") & (t == F.upper(t))
+    return t.rlike(r"\p{Lu}") & (t == F.upper(t))
 
 
 def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRules = SentimentRules()) -> DataFrame:
@@ -93,19 +102,20 @@ def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRu
     text = F.concat_ws(" ", F.coalesce(F.col("title"), F.lit("")), F.coalesce(F.col("content"), F.lit("")))
     prepared = articles.select("id", text.alias("_text")).select(
         "id",
-        _clean_tokens(F.col("_text")).alias("toks"),
+        _clean_text(F.col("_text")).alias("_clean"),
         F.least(F.length(F.regexp_replace("_text", r"[^!]", "")), F.lit(rules.exclaim_max)).alias("excl"),
         F.length(F.regexp_replace("_text", r"[^?]", "")).alias("quest"),
     )
-    lowered = F.transform(F.col("toks"), lambda t: F.lower(t))
-    n_caps = F.size(F.filter(F.col("toks"), _is_caps))
+    lowered = _tokens(F.lower(F.col("_clean")))
+    n_tokens = F.size(_tokens(F.col("_clean")))
+    n_caps = F.regexp_count(F.col("_clean"), F.lit(_ALL_CAPS))
     features = prepared.select(
         "id",
-        "toks",
+        _tokens(F.col("_clean")).alias("toks"),
         "excl",
         "quest",
         lowered.alias("low"),
-        ((n_caps > 0) & (n_caps < F.size("toks"))).alias("mixed_caps"),
+        ((n_caps > 0) & (n_caps < n_tokens)).alias("mixed_caps"),
         F.array_position(lowered, rules.contrast).alias("but_at"),
     )
     # posexplode_outer keeps articles without tokens (and stops Spark from
