@@ -16,7 +16,7 @@ All paths share one append step (:func:`append_candidates`):
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -84,7 +84,7 @@ def append_batches(
     candidates: DataFrame,
     row_key: Sequence[str],
     arrival: Sequence[str],
-    load_of: Callable[[int], str],
+    load_format: str,
     batch_ids: Sequence[int],
     null_key: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -93,8 +93,10 @@ def append_batches(
     batch (even over a lower bucket rank later), and ids run in
     ``(batch_id, bucket_rank, arrival)`` order.  Each batch becomes its own
     load; the store is read without these loads, so a retry rewrites them
-    whole.  Returns the appended rows with their ``load``."""
-    loads = [load_of(b) for b in batch_ids]
+    whole.  ``load_format`` names a batch's load from its id, as a printf
+    pattern that Python and Spark apply alike.  Returns the appended rows
+    with their ``load``."""
+    loads = [load_format % b for b in batch_ids]
     order = ["batch_id", "bucket_rank", *arrival]
     stored = store.articles(exclude_load=loads)
     cand = candidates.persist(StorageLevel.MEMORY_AND_DISK)
@@ -102,10 +104,9 @@ def append_batches(
         kept = keep_first_per_url(cand, ["batch_id", *row_key], order, stored_url_set(stored), null_key)
         first_id = store.max_id(exclude_load=loads) + 1
         numbered = number_rows(kept, order + [c for c in row_key if c not in order], first_id)
-        load_col = F.lit(None).cast("string")
-        for b in batch_ids:
-            load_col = F.when(F.col("batch_id") == b, F.lit(load_of(b))).otherwise(load_col)
-        rows = numbered.withColumn("sentiment", F.lit(None).cast("string")).withColumn("load", load_col)
+        rows = numbered.withColumn("sentiment", F.lit(None).cast("string")).withColumn(
+            "load", F.format_string(load_format, F.col("batch_id"))
+        )
         store.write_loads(rows)
     finally:
         cand.unpersist()
