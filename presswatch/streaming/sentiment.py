@@ -26,3 +26,27 @@ class ScoreApplier:
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         backlog = df.filter(F.col("sentiment").isNull()).select("id", "title", "content")
         self.store.write_scores(label_articles(backlog, self.lexicon, self.params), f"epoch-{epoch_id:010d}")
+
+
+def store_article_stream(store: ArticleStore) -> DataFrame:
+    """The store's appended loads as a file stream: each new load folder is
+    read once, when it appears."""
+    from pyspark.sql import types as T
+
+    from presswatch.schemas import NEWS
+
+    schema = T.StructType(NEWS.fields + [T.StructField("load", T.StringType())])
+    return store.spark.readStream.schema(schema).parquet(store.articles_dir)
+
+
+def label_as_stored(store: ArticleStore, lexicon: DataFrame, checkpoint: str, params: RunParams = RunParams()) -> None:
+    """Label the articles appended since the last run (a scheduled run that
+    stops once caught up)."""
+    query = (
+        store_article_stream(store)
+        .writeStream.foreachBatch(ScoreApplier(store, lexicon, params))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

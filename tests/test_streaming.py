@@ -107,3 +107,31 @@ def test_stream_resumes_against_a_compacted_store(spark, tmp_path):
     run(compacted)
     added = {r.batch_id: r.added for r in S.progress(compacted).collect()}
     assert added == {0: 2, 1: 1, 2: 2}
+
+
+def test_articles_are_labelled_once_as_they_land_in_the_store(spark, tmp_path):
+    from decimal import Decimal
+
+    from presswatch.schemas import LEXICON
+    from presswatch.streaming.sentiment import label_as_stored
+
+    wl = Watchlist.from_df(watchlist_df(spark))
+    params = RunParams()
+    seed = str(tmp_path / "seed")
+    _seed(spark, seed)
+    store = ArticleStore(spark, str(tmp_path / "store"), base=seed)
+    lexicon = spark.createDataFrame([("good", Decimal("1.90"))], LEXICON)
+    checkpoint = str(tmp_path / "scores-checkpoint")
+
+    def land(b):
+        rows = raw_rows(spark, [dict(r, batch_id=b) for r in BATCHES[b]])
+        ingest.append_articles(store, rows, wl, params, f"b{b}")
+
+    land(0)
+    label_as_stored(store, lexicon, checkpoint, params)
+    land(1)
+    label_as_stored(store, lexicon, checkpoint, params)
+    label_as_stored(store, lexicon, checkpoint, params)
+    scored = [r.id for r in store.scores().collect()]
+    assert sorted(scored) == sorted(r.id for r in store.appended().collect())
+    assert len(scored) == len(set(scored))
