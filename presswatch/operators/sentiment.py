@@ -42,6 +42,7 @@ class SentimentRules:
     # Words that weaken the next sentiment word.
     dampeners: tuple[str, ...] = (
         "barely", "hardly", "slightly", "somewhat", "marginally", "scarcely", "partly", "little",
+        "kinda", "sorta",
     )
     # Words that flip the polarity of a following sentiment word.
     negations: tuple[str, ...] = (
@@ -49,6 +50,12 @@ class SentimentRules:
         "nowhere", "cannot", "isnt", "arent", "wasnt", "werent", "dont", "doesnt", "didnt",
         "wont", "wouldnt", "cant", "couldnt", "shouldnt", "hasnt", "havent", "hadnt",
     )
+    # "never so good", "never this bad": emphasis, not negation.
+    never_emphasis: tuple[str, ...] = ("so", "this")
+    never_emphasis_scalar: float = 1.25
+    # "least good" negates, "at least good" and "very least" do not.
+    least: str = "least"
+    least_exceptions: tuple[str, ...] = ("at", "very")
     contrast: str = "but"
     booster_step: float = 0.293
     caps_step: float = 0.733
@@ -96,6 +103,38 @@ def _is_caps(t: Column) -> Column:
     return t.rlike(r"\p{Lu}") & (t == F.upper(t))
 
 
+def _polarity(rules: SentimentRules) -> Column:
+    """Factor from the three preceding tokens ``p1`` (nearest) .. ``p3``: each
+    negation multiplies by ``negation_scalar``, except "never" followed by
+    "so"/"this" (emphasis) and "without doubt" (no change); "least" right
+    before the word negates unless it follows "at" or "very"."""
+    p1, p2, p3 = F.col("p1"), F.col("p2"), F.col("p3")
+    scalar = F.lit(rules.negation_scalar)
+    one = F.lit(1.0)
+
+    def negation(c: Column) -> Column:
+        return F.coalesce(F.regexp_replace(c, "'", "").isin(*rules.negations) | c.endswith("n't"), F.lit(False))
+
+    emphasis = rules.never_emphasis
+    f1 = F.when(negation(p1), scalar).otherwise(one)
+    f2 = (
+        F.when((p2 == "never") & p1.isin(*emphasis), F.lit(rules.never_emphasis_scalar))
+        .when((p2 == "without") & (p1 == "doubt"), one)
+        .when(negation(p2), scalar)
+        .otherwise(one)
+    )
+    f3 = (
+        F.when((p3 == "never") & (p2.isin(*emphasis) | p1.isin(*emphasis)), F.lit(rules.never_emphasis_scalar))
+        .when((p3 == "without") & ((p2 == "doubt") | (p1 == "doubt")), one)
+        .when(negation(p3), scalar)
+        .otherwise(one)
+    )
+    least = F.when(
+        (p1 == rules.least) & (p2.isNull() | ~p2.isin(*rules.least_exceptions)), scalar
+    ).otherwise(one)
+    return f1 * f2 * f3 * least
+
+
 def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRules = SentimentRules()) -> DataFrame:
     """``(id, compound)`` for every article, from title + space + content
     with case kept; text without lexicon words scores 0."""
@@ -171,14 +210,7 @@ def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRu
             for k in (1, 2, 3)
         ],
         *[F.coalesce(caps & _is_caps(F.col(f"r{k}")), F.lit(False)).alias(f"c{k}") for k in (1, 2, 3)],
-        sum(
-            F.coalesce(
-                F.regexp_replace(F.col(f"p{k}"), "'", "").isin(*rules.negations)
-                | F.col(f"p{k}").endswith("n't"),
-                F.lit(False),
-            ).cast("int")
-            for k in (1, 2, 3)
-        ).alias("negations"),
+        _polarity(rules).alias("polarity"),
     )
     boost = sum(
         (
@@ -196,14 +228,14 @@ def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRu
         "quest",
         "at",
         "but_at",
-        "negations",
+        "polarity",
         (
             F.col("v0")
             + F.when(F.col("caps_word"), F.lit(rules.caps_step) * F.col("sign")).otherwise(F.lit(0.0))
             + boost * F.col("sign")
         ).alias("v1"),
     )
-    negated = F.col("v1") * F.pow(F.lit(rules.negation_scalar), F.col("negations"))
+    negated = F.col("v1") * F.col("polarity")
     contrast = (
         F.when((F.col("but_at") > 0) & (F.col("at") < F.col("but_at")), F.lit(rules.before_contrast))
         .when((F.col("but_at") > 0) & (F.col("at") > F.col("but_at")), F.lit(rules.after_contrast))

@@ -179,6 +179,11 @@ def test_sentiment_rules(spark):
         "good but bad",  # 0.5 * 1.9 + 1.5 * -2.5
         "good!!",  # 1.9 + 2 * 0.292
         "nothing here",  # no lexicon word
+        "never so good",  # emphasis, not negation
+        "without doubt good",  # no change
+        "the least good",  # negated
+        "at least good",  # not negated
+        "kinda good",  # dampened
     ]
     got = _scores(spark, texts, lexicon)
 
@@ -193,6 +198,11 @@ def test_sentiment_rules(spark):
         4: c(0.5 * 1.9 + 1.5 * -2.5),
         5: c(1.9 + 2 * 0.292),
         6: 0.0,
+        7: c(1.9 * 1.25),
+        8: c(1.9),
+        9: c(1.9 * -0.74),
+        10: c(1.9),
+        11: c(1.9 - 0.293),
     }
 
 
