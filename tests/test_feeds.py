@@ -77,16 +77,23 @@ def test_feed_yield_counts(spark, folder):
     catalog = _catalog(folder)
     rows = {r.feed_pos: r for r in steps.run_feed_yield(spark, folder).collect()}
     assert len(rows) == len(catalog)
+    from .test_ingest_paths import _label, _people
+
+    people = _people(folder)
     docs = {}
     for d in _documents(folder):
         if d["feed_url"] in catalog:
             entries = parse(d["body"])
-            agg = docs.setdefault(d["feed_url"], [0, 0, 0, 0])
+            agg = docs.setdefault(d["feed_url"], [0, 0, 0, 0, 0])
             agg[0] += 1
             agg[1] += entries is None
             agg[2] += len(entries or [])
-            agg[3] += sum(1 for e in entries or [] if e["published"] is not None)
+            for e in entries or []:
+                if e["published"] is None:
+                    continue
+                agg[3] += 1
+                content = e["content"] if e["content"] not in (None, "") else e["summary"]
+                agg[4] += _label(people, _trim(e["title"]), _trim(content))[0] is not None
     for url, c in catalog.items():
         r = rows[c["feed_pos"]]
-        assert (r.documents, r.rejected, r.entries, r.dated) == tuple(docs.get(url, [0, 0, 0, 0]))
-        assert 0 <= r.matched <= r.dated
+        assert (r.documents, r.rejected, r.entries, r.dated, r.matched) == tuple(docs.get(url, [0] * 5))
