@@ -210,3 +210,51 @@ def test_sentiment_thresholds_are_neutral(spark):
     df = spark.createDataFrame([(0.2001,), (0.2,), (-0.2,), (-0.2001,)], "c double")
     got = [r.s for r in df.select(sentiment_label(F.col("c")).alias("s")).collect()]
     assert got == ["positive", "neutral", "neutral", "negative"]
+
+
+def test_keyword_search_phrase_boundaries(spark):
+    from presswatch.config import Person
+    from presswatch.schemas import ARCHIVE
+    from presswatch.sources.archive import keyword_search
+
+    people = Watchlist(
+        (
+            Person(1, "Qiao", '"Qiao Venlun"', r"\bqiao\b"),
+            Person(2, "Dot", "a.b (c)", r"\ba\.b\b"),
+        )
+    )
+    t = dt.datetime(2024, 10, 5, 12)
+    titles = [
+        "Qiao Venlun's visit",  # matches: an apostrophe is not a word character
+        "QIAO VENLUN arrives",  # matches: case never matters
+        "Qiao  Venlun",  # no: white space is matched exactly
+        "xQiao Venlun",  # no: a letter before the phrase
+        "Qiao Venlun_2",  # no: an underscore after the phrase
+        "see a.b (c) here",  # matches: the query is taken literally
+        "see axb (c) here",  # no: '.' is not a wildcard
+    ]
+    rows = [(i, "s", title, None, t, "", "en") for i, title in enumerate(titles)]
+    rows.append((100, "s", "Qiao Venlun", None, t, "", "de"))  # no: language
+    rows.append((101, "s", "Qiao Venlun", None, t, "", None))  # no: no language
+    archive = spark.createDataFrame(rows, ARCHIVE)
+    got = {(r.entity, r.seq) for r in keyword_search(archive, people, RunParams()).collect()}
+    assert got == {("Qiao", 0), ("Qiao", 1), ("Dot", 5)}
+
+
+def test_keyword_search_keeps_the_newest_per_window(spark):
+    from presswatch.config import Person
+    from presswatch.schemas import ARCHIVE
+    from presswatch.sources.archive import keyword_search
+
+    people = Watchlist((Person(1, "Vorlakis", "Vorlakis", r"\bvorlakis\b"),))
+    rows = [
+        (i, "s", "Vorlakis", None, dt.datetime(2024, 10, 1) + dt.timedelta(hours=i % 5), "", "ru")
+        for i in range(12)
+    ]
+    archive = spark.createDataFrame(rows, ARCHIVE)
+    got = [
+        (r.rank, r.seq)
+        for r in keyword_search(archive, people, RunParams(per_window_limit=3)).orderBy("rank").collect()
+    ]
+    # Newest first (hour 4: seq 4 and 9), ties by seq.
+    assert got == [(1, 4), (2, 9), (3, 3)]
