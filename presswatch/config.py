@@ -44,6 +44,9 @@ class RunParams:
     top_sources: int = 20
     top_sentiment_sources: int = 15
     late_days: int = 20
+    # Ingest dates: False keeps the store's rule (zone cut off, wall time
+    # kept); True applies the zone offset and stores true UTC instants.
+    apply_offset: bool = False
 
     def start_col(self) -> Column:
         return F.lit(self.start).cast("timestamp")

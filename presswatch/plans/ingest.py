@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch.config import RunParams, Watchlist
-from presswatch.functions.dates import store_timestamp
+from presswatch.functions.dates import store_timestamp, utc_timestamp
 from presswatch.operators.classify import classify, distinct_seq, label_for_store
 from presswatch.operators.dedupe import keep_first_per_url, stored_url_set, url_winners
 from presswatch.operators.numbering import number_rows
@@ -44,7 +44,10 @@ class AppendResult:
 
 
 def with_store_dates(df: DataFrame, params: RunParams) -> DataFrame:
-    ts, fallback = store_timestamp(F.col("published_raw"), params.as_of_col())
+    """``published_at`` from ``published_raw`` by the store's date rule, or
+    with the zone offset applied when ``params.apply_offset`` is set."""
+    read = utc_timestamp if params.apply_offset else store_timestamp
+    ts, fallback = read(F.col("published_raw"), params.as_of_col())
     return df.withColumn("published_at", ts).withColumn("used_fallback", fallback)
 
 

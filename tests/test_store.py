@@ -109,3 +109,17 @@ def test_compaction_folds_labels_and_keeps_content(spark, store, tmp_path):
     assert compacted.scores() is None
     assert compacted.max_id() == store.max_id()
     assert compacted.news().filter(F.col("sentiment").isNull()).count() == 0
+
+
+def test_offsets_can_be_applied_on_ingest(spark, store):
+    wl = Watchlist.from_df(watchlist_df(spark))
+    rows = raw_rows(
+        spark,
+        [
+            {"seq": 1, "title": "Vorlakis", "url": "v1", "published_raw": "2024-12-01T10:00:00-05:00"},
+            {"seq": 2, "title": "Vorlakis", "url": "v2", "published_raw": "2024-12-01T10:00:00+03:00"},
+        ],
+    )
+    res = ingest.append_articles(store, rows, wl, RunParams(apply_offset=True), "utc")
+    got = {r.url: r.published_at for r in res.rows.collect()}
+    assert got == {"v1": dt.datetime(2024, 12, 1, 15, 0), "v2": dt.datetime(2024, 12, 1, 7, 0)}
