@@ -65,3 +65,17 @@ def test_csv_reads_back_unchanged(spark, tables_dir, tmp_path):
         return sorted(tuple("" if (c == 3 and v is None) else v for c, v in enumerate(r)) for r in df.collect())
 
     assert key(back) == key(window)
+
+
+def test_a_missing_store_is_an_error(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from presswatch.plans.reports import run_report_run, run_scan_news
+
+    empty = str(tmp_path / "no_tables")
+    os.makedirs(empty)
+    with pytest.raises(AnalysisException):
+        run_scan_news(spark, empty).collect()
+    with pytest.raises(AnalysisException):
+        run_report_run(spark, empty)
