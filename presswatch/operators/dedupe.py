@@ -1,10 +1,10 @@
-"""One row per exact URL within a batch, and the anti-join against the store.
+"""One row per exact URL within a batch, and the check against the store.
 
 Null URLs never conflict, so every null-URL row is kept.  The winner of a
 URL is the row with the lowest ``(bucket_rank, order...)``.  The winner is
-found by a hash aggregate over narrow key columns (map-side combine keeps a
-hot URL from landing whole in one task); the full rows then join the winners
-by their unique row key.
+found by an aggregate over narrow key columns with map-side partial
+aggregation (which keeps a hot URL from landing whole in one task); the
+full rows then semi-join the winners by their unique row key.
 """
 
 from __future__ import annotations

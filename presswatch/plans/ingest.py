@@ -4,10 +4,12 @@ the archive backfill, each appended to the article store.
 All paths share one append step (:func:`append_candidates`):
 
 1. one winner per exact non-null URL among the candidates, lowest
-   ``bucket_rank`` first, then arrival order (a hash aggregate over the key
-   columns, so a URL repeated a million times is combined map-side);
-2. winners whose URL is already stored are dropped (anti-join against the
-   store's URL column);
+   ``bucket_rank`` first, then arrival order (an aggregate over the narrow
+   key columns with map-side partial aggregation, so a URL repeated a
+   million times is combined before the shuffle);
+2. winners whose URL is already stored are dropped: the store's URL column
+   is first filtered by the batch's URLs with a semi-join that Spark can
+   broadcast, so the store is scanned but not shuffled;
 3. the survivors are numbered ``max(id) + 1 ...`` in ``(bucket_rank,
    arrival)`` order without a single-partition window;
 4. the rows are written as one load of the store, and the row count is
