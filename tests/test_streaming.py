@@ -135,3 +135,31 @@ def test_articles_are_labelled_once_as_they_land_in_the_store(spark, tmp_path):
     scored = [r.id for r in store.scores().collect()]
     assert sorted(scored) == sorted(r.id for r in store.appended().collect())
     assert len(scored) == len(set(scored))
+
+
+def test_live_counts_survive_a_restart(spark, tmp_path):
+    from presswatch.operators import reports as R
+
+    wl = Watchlist.from_df(watchlist_df(spark))
+    params = RunParams()
+    seed = str(tmp_path / "seed")
+    _seed(spark, seed)
+    landing = str(tmp_path / "landing")
+    checkpoint = str(tmp_path / "checkpoint")
+    store = ArticleStore(spark, str(tmp_path / "store"), base=seed)
+
+    def run():
+        live = S.LiveCounts(store, params)
+        live.start(store.articles())
+        stream = S.landing_stream(spark, landing, RAW_ARTICLES)
+        S.run_until_caught_up(stream, S.landed_applier(store, wl, params, after_append=live), checkpoint)
+        return _rows(R.daily_mentions(live.counts(), wl))
+
+    _land(spark, landing, 0)
+    run()
+    _land(spark, landing, 1)
+    _land(spark, landing, 2)
+    _land(spark, landing, 1)  # replayed
+    got = run()
+    expected = _rows(R.daily_mentions(R.coverage_counts(R.date_window(store.news(), params), params), wl))
+    assert got == expected
