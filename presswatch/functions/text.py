@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,12 +28,22 @@ def article_text(title: Column, content: Column) -> Column:
     )
 
 
+def java_regex(pattern: str) -> str:
+    r"""A watchlist pattern written in Python's regex dialect, in Java's:
+    named groups ``(?P<n>...)`` and back-references ``(?P=n)`` take Java's
+    spelling, and ``\Z`` (end of text) becomes ``\z``.  Everything else
+    used in watchlist patterns reads the same in both."""
+    out = re.sub(r"\(\?P<([A-Za-z][A-Za-z0-9]*)>", r"(?<\1>", pattern)
+    out = re.sub(r"\(\?P=([A-Za-z][A-Za-z0-9]*)\)", r"\\k<\1>", out)
+    return re.sub(r"(?<!\\)((?:\\\\)*)\\Z", r"\1\\z", out)
+
+
 def entity_hits(watchlist: Watchlist, text: Column) -> Column:
     """Names whose pattern matches ``text``, in watchlist order, no repeats."""
     return F.array_compact(
         F.array(
             *[
-                F.when(text.rlike(_UNICODE_CI + p.pattern), F.lit(p.name))
+                F.when(text.rlike(_UNICODE_CI + java_regex(p.pattern)), F.lit(p.name))
                 for p in watchlist.people
             ]
         )

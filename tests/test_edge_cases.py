@@ -258,3 +258,14 @@ def test_keyword_search_keeps_the_newest_per_window(spark):
     ]
     # Newest first (hour 4: seq 4 and 9), ties by seq.
     assert got == [(1, 4), (2, 9), (3, 3)]
+
+
+def test_python_style_patterns_work(spark):
+    from presswatch.config import Person
+    from presswatch.functions.text import java_regex
+
+    assert java_regex(r"(?P<w>qiao)\s+(?P=w)\Z") == r"(?<w>qiao)\s+\k<w>\z"
+    wl = Watchlist((Person(1, "Echo", "Echo", r"\b(?P<w>echo)\s+(?P=w)\b"),))
+    rows = raw_rows(spark, [{"seq": 1, "title": "Echo echo!"}, {"seq": 2, "title": "echo once"}])
+    got = {r.seq: r.label for r in classify(rows, wl).collect()}
+    assert got == {1: "Echo"}
