@@ -14,9 +14,12 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presswatch.config import RunParams
 from presswatch.plans import ingest, reports, sentiment, steps, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -32,6 +35,25 @@ def jobs() -> dict[str, Job]:
     return dict(sorted(found.items()))
 
 
+def _utc_time(text: str) -> datetime:
+    if text == "now":
+        return datetime.now(timezone.utc).replace(microsecond=0)
+    value = datetime.fromisoformat(text)
+    return value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value.astimezone(timezone.utc)
+
+
+def run_params(start: str | None, as_of: str | None) -> RunParams | None:
+    """Run parameters from the command line, or None to keep the defaults."""
+    if start is None and as_of is None:
+        return None
+    changes = {}
+    if start is not None:
+        changes["start"] = _utc_time(start)
+    if as_of is not None:
+        changes["as_of"] = _utc_time(as_of)
+    return replace(RunParams(), **changes)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="presswatch", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -41,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding the input tables")
     run.add_argument("--out", help="where to write the result (default: show it)")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    run.add_argument("--start", help="report window start, ISO time in UTC")
+    run.add_argument("--as-of", dest="as_of", help="'now' or an ISO time in UTC (report window end)")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -50,7 +74,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'presswatch list'")
     spark = SparkSession.builder.appName(f"presswatch-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables)
+    job = registry[args.job]
+    params = run_params(args.start, args.as_of)
+    if params is not None and "params" in inspect.signature(job).parameters:
+        result = job(spark, args.tables, params)
+    else:
+        result = job(spark, args.tables)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":
