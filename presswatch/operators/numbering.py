@@ -26,14 +26,14 @@ def number_rows(
     """Add ``name`` = ``first`` + 0, 1, 2, ... in ``order`` (which must be a
     total order).  ``first`` may be a literal or a one-row scalar column
     expression such as a scalar subquery result."""
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The range partitioner samples its input before the shuffle; keep the
     # input so that the sample and the shuffle read it once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fixed = (
-            source.repartitionByRange(parts, *[F.col(c) for c in order])
+            # No explicit partition count: adaptive execution may merge
+            # adjacent ranges to its target size, which keeps the order.
+            source.repartitionByRange(*[F.col(c) for c in order])
             .sortWithinPartitions(*order)
             .checkpoint(eager=True)
         )
