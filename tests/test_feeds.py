@@ -97,3 +97,15 @@ def test_feed_yield_counts(spark, folder):
     for url, c in catalog.items():
         r = rows[c["feed_pos"]]
         assert (r.documents, r.rejected, r.entries, r.dated, r.matched) == tuple(docs.get(url, [0] * 5))
+
+
+def test_quarantine_keeps_the_bodies(spark, folder):
+    from presswatch.sources import feeds
+    from presswatch.sources.tables import read_table
+
+    docs = read_table(spark, folder, "feed_documents")
+    rejected = feeds.rejected_documents(docs, read_table(spark, folder, "feed_catalog"))
+    assert rejected.columns == docs.columns + ["reason"]
+    bodies = {d["doc_id"]: d["body"] for d in _documents(folder)}
+    rows = rejected.collect()
+    assert rows and all(r.body == bodies[r.doc_id] for r in rows)
