@@ -77,3 +77,13 @@ def test_store_stays_clean_after_ingest(spark, tables_dir, tmp_path):
     assert store_integrity_check(store.news(), watchlist).count() == 0
     ids = store.news().select("id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_every_article_gets_one_score_in_range(spark, folder):
+    from presswatch.plans import sentiment
+
+    scores = sentiment.run_sentiment_label(spark, folder).collect()
+    news = pq.read_table(os.path.join(folder, "news.parquet"), columns=["id"]).to_pylist()
+    assert sorted(r.id for r in scores) == sorted(r["id"] for r in news)
+    assert all(-1.0 <= r.compound <= 1.0 for r in scores)
+    assert {r.sentiment for r in scores} <= {"positive", "neutral", "negative"}
