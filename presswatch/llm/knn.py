@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presswatch.llm.tables import stored
+from presswatch.llm.tables import bounded_sample, stored
 
 #: Queries and candidates that one task compares, about.
 _QUERIES, _CANDIDATES = 1024, 8192
@@ -94,7 +94,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     if not queries:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = min(_MOST_PIVOTS, -(-queries // _QUERIES))
-    chosen = rows.orderBy(F.xxhash64("vec_id")).limit(pivots).select("vector").toArrow()["vector"].combine_chunks()
+    chosen = bounded_sample(rows, pivots, F.xxhash64("vec_id")).select("vector").toArrow()["vector"].combine_chunks()
     space = Space(_matrix(chosen, width), longest)
     near = _candidate_summary(rows, space, width, k)
     radius, crowd = _query_summary(rows, space, width)

@@ -210,19 +210,22 @@ def _respelled(kind: str, text: str, rng: random.Random) -> str:
     return text.replace(".", rng.choice([" . ", "-", ":"]))
 
 
-def train_tagger(docs: DataFrame, sample: int = 1500, seed: int = 0) -> Tagger | None:
+def train_tagger(docs: DataFrame, sample: int = 1500, texts: int = 20_000, seed: int = 0) -> Tagger | None:
     """Fit the tagger on windows of ``docs``, labelled by the written patterns.
 
-    At most ``sample`` windows reach the driver, the first by a hash; None if
-    there are none.  ``docs`` needs ``text`` alone.
+    The windows come from a random sample of about ``texts`` documents, and at
+    most ``sample`` of them are used, the first by a hash; None if there are
+    none.  ``docs`` needs ``text`` alone.
     """
 
     @F.pandas_udf("array<struct<window:string,tags:array<int>>>")
     def cut(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"window": w, "tags": g} for w, g in training_windows(t, pattern_spans(t), seed)])
 
+    there = docs.count()
+    few = docs.sample(texts / there, seed=seed) if there > texts else docs
     rows = (
-        docs.where(F.col("text").rlike("[0-9@]"))
+        few.where(F.col("text").rlike("[0-9@]"))
         .select(F.explode(cut("text")).alias("w"))
         .select("w.*")
         .orderBy(F.xxhash64(F.lit(seed), "window"), "window")

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presswatch.llm.tables import bounded_sample
+
 #: Groups of characters whose shares of a text's UTF-8 bytes are features.
 _GROUPS = (
     "abcdefghijklmnopqrstuvwxyz",
@@ -96,15 +98,14 @@ def fit_preferences(
 def train_quality(
     docs: DataFrame, labels: DataFrame, sample: int = 10_000, threshold: float = 0.3, seed: int = 0
 ) -> QualityModel:
-    """Fit on at most ``sample`` labelled documents, the first by a hash of
-    their id.
+    """Fit on a random sample of at most ``sample`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a
     null in either do not count.  Only the features of the sample reach the
     driver.  A document with both labels counts once as each.
     """
     known = labels.select("doc_id", "quality").where("doc_id is not null and quality is not null")
-    chosen = known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "quality").limit(sample)
+    chosen = bounded_sample(known, sample, F.xxhash64(F.lit(seed), "doc_id"), "quality", seed=seed)
 
     @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:

@@ -24,6 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(df: DataFrame, most: int, *order: Column | str, seed: int = 0) -> DataFrame:
+    """At most ``most`` rows of ``df``: the first in ``order``, out of a random
+    few times as many, so that tasks together send no more than that however
+    many there are."""
+    rows = df.count()
+    few = df.sample(4 * most / rows, seed=seed) if rows > 4 * most else df
+    return few.orderBy(*order).limit(most)
+
+
 def hash_fraction(*values: Column | str | int) -> Column:
     """A value in [0, 1) that looks random but depends on ``values`` alone."""
     cols = [F.lit(v) if isinstance(v, int) else v for v in values]

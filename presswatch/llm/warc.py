@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswatch.llm.tables import stored
+from presswatch.llm.tables import bounded_sample, stored
 from presswatch.session import new_run_dir
 
 #: A skippable Zstandard frame of this kind at the start of a file holds the
@@ -148,7 +148,7 @@ def write_archives(
     """
     folder = folder or new_run_dir(pages.sparkSession, "warc")
     sample = pages.select("page_id", "url", F.left("html", F.lit(_SAMPLE_CHARS)).alias("html"))
-    drawn = sample.orderBy(F.xxhash64("page_id", "url")).limit(_SAMPLE).collect()
+    drawn = bounded_sample(sample, _SAMPLE, F.xxhash64("page_id", "url")).collect()
     trained = train_dictionary([record(r.page_id, r.url, (r.html or "").encode(), "0" * 64, None, date) for r in drawn])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
