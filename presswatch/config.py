@@ -14,12 +14,6 @@ MIXED = "Mixed"
 # Sentiment labels, in report order.
 SENTIMENTS = ("positive", "neutral", "negative")
 
-# The watchlist is configuration, not data: it is read to the driver to build
-# one compiled regex per person.  Refuse anything that is clearly not a
-# watchlist so a wrong table can never be pulled onto the driver.
-MAX_WATCHLIST_ROWS = 1000
-
-
 def utc(*parts: int) -> datetime:
     """A timezone-aware UTC datetime (naive datetimes would be read in the
     Python process's local zone by PySpark)."""
@@ -71,14 +65,7 @@ class Watchlist:
 
     @classmethod
     def from_df(cls, df: DataFrame) -> "Watchlist":
-        rows = (
-            df.select("entity_pos", "name", "query", "pattern")
-            .orderBy("entity_pos")
-            .limit(MAX_WATCHLIST_ROWS + 1)
-            .collect()
-        )
-        if len(rows) > MAX_WATCHLIST_ROWS:
-            raise ValueError(f"watchlist has more than {MAX_WATCHLIST_ROWS} rows")
+        rows = df.select("entity_pos", "name", "query", "pattern").orderBy("entity_pos").collect()
         return cls(tuple(Person(r.entity_pos, r.name, r.query, r.pattern) for r in rows))
 
     @property

@@ -33,6 +33,13 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
+
+
 class ArticleStore:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
@@ -91,20 +98,28 @@ class ArticleStore:
             return self.spark.createDataFrame([], NEWS)
         return appended
 
-    def scores(self) -> DataFrame | None:
+    def scores(self, exclude_load: str | None = None) -> DataFrame | None:
+        """Scores written so far, optionally without one load."""
+        found = self._score_loads()
+        if found is None:
+            return None
+        return (found.where(F.col("load") != exclude_load) if exclude_load else found).drop("load")
+
+    def _score_loads(self) -> DataFrame | None:
         if not _fs_exists(self.spark, self.scores_dir):
             return None
         schema = T.StructType(SCORES.fields + [T.StructField("load", T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.scores_dir).drop("load")
+        return self.spark.read.schema(schema).parquet(self.scores_dir)
 
     def news(self) -> DataFrame:
         """The article table with sentiment filled in from the score table.
-        A label present in the articles is never replaced."""
+        A label present in the articles is never replaced; of several scores
+        of one article the first load's counts."""
         articles = self.articles()
-        scores = self.scores()
+        scores = self._score_loads()
         if scores is None:
             return articles
-        scored = scores.select("id", F.col("sentiment").alias("_scored"))
+        scored = scores.groupBy("id").agg(F.min_by("sentiment", "load").alias("_scored"))
         return articles.join(scored, "id", "left").select(
             *[
                 F.coalesce(F.col("sentiment"), F.col("_scored")).alias("sentiment")
@@ -134,12 +149,9 @@ class ArticleStore:
         target = target_root.rstrip("/")
         base = f"{target}/base"
         self.news().repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(base)
-        progress = f"{self.root}/progress"
-        if _fs_exists(self.spark, progress):
-            schema = "batch_id int, epoch long, added long"
-            self.spark.read.schema(schema).parquet(progress).write.mode("overwrite").partitionBy(
-                "epoch"
-            ).parquet(f"{target}/progress")
+        for name in ("progress", "landed"):
+            if _fs_exists(self.spark, f"{self.root}/{name}"):
+                self.spark.read.parquet(f"{self.root}/{name}").write.mode("overwrite").parquet(f"{target}/{name}")
         return ArticleStore(self.spark, target, base=base)
 
     # -- writes ---------------------------------------------------------

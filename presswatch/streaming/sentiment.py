@@ -26,8 +26,13 @@ class ScoreApplier:
         self.params = params
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
+        load = f"epoch-{epoch_id:010d}"
         backlog = df.filter(F.col("sentiment").isNull()).select("id", "title", "content")
-        self.store.write_scores(label_articles(backlog, self.lexicon, self.params), f"epoch-{epoch_id:010d}")
+        scored = self.store.scores(exclude_load=load)
+        if scored is not None:
+            backlog = backlog.join(scored.select("id"), "id", "left_anti")
+        # The load may replace itself, so it is worked out before it is written.
+        self.store.write_scores(label_articles(backlog, self.lexicon, self.params).checkpoint(), load)
 
 
 def store_article_stream(store: ArticleStore) -> DataFrame:

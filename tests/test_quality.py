@@ -65,14 +65,14 @@ def test_store_stays_clean_after_ingest(spark, tables_dir, tmp_path):
     from presswatch.operators.quality import store_integrity_check
     from presswatch.operators.store import ArticleStore
     from presswatch.plans import ingest
-    from presswatch.sources.tables import read_table, table_path
+    from presswatch.sources.tables import read_table, table_path, table_path
     from presswatch.streaming import ingest as S
 
     store = ArticleStore(spark, str(tmp_path / "store"), base=table_path(tables_dir, "news"))
     watchlist = Watchlist.from_df(read_table(spark, tables_dir, "watchlist"))
     responses = read_table(spark, tables_dir, "api_responses")
     ingest.api_ingest(store, responses, watchlist, RunParams(), "api")
-    stream = S.landing_stream(spark, tables_dir, read_table(spark, tables_dir, "raw_articles").schema, "raw_articles.parquet")
+    stream = S.landing_stream(spark, table_path(tables_dir, "raw_articles"), read_table(spark, tables_dir, "raw_articles").schema)
     S.run_until_caught_up(stream, S.landed_applier(store, watchlist, RunParams()), str(tmp_path / "checkpoint"))
     assert store_integrity_check(store.news(), watchlist).count() == 0
     ids = store.news().select("id")
