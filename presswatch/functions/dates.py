@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from presswatch.functions.text import unicode_trim
+
 # year-month-dayThour:minute:second with a 4-digit year and 1-2 digit fields.
 _WALL_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 _WALL_FORMAT = "yyyy-M-d'T'H:m:s"
@@ -24,10 +26,11 @@ _ZONED_TIME = (
     r"(\.[0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?\z"
 )
 
-# RFC 822 zone names and their fixed offsets (section 5.1 of the RFC).
+# RFC 822 zone names and their fixed offsets (section 5.1 of the RFC), and UTC.
 RFC822_ZONES = {
     "UT": "+0000",
     "GMT": "+0000",
+    "UTC": "+0000",
     "Z": "+0000",
     "EST": "-0500",
     "EDT": "-0400",
@@ -76,7 +79,10 @@ def utc_timestamp(raw: Column, as_of: Column) -> tuple[Column, Column]:
 
 
 def _rfc822(text: Column) -> Column:
-    s = F.trim(F.regexp_replace(text, r"^\s*[A-Za-z]+\s*,\s*", ""))
+    s = F.regexp_replace(unicode_trim(text), r"^[A-Za-z]+\s*,\s*", "")
+    # Two-digit years: 00 to 49 are this century's.
+    s = F.regexp_replace(s, r"^(\d+ [A-Za-z]+) ([0-4]\d) ", "$1 20$2 ")
+    s = F.regexp_replace(s, r"^(\d+ [A-Za-z]+) ([5-9]\d) ", "$1 19$2 ")
     for name, offset in RFC822_ZONES.items():
         s = F.regexp_replace(s, rf"\s{name}\z", f" {offset}")
     return F.coalesce(
@@ -92,7 +98,7 @@ def feed_timestamp(text: Column) -> Column:
     offsets) and ISO 8601 date-times with an offset are read.
     """
     iso = F.when(
-        text.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}T"), F.try_to_timestamp(F.trim(text))
+        text.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}T"), F.try_to_timestamp(unicode_trim(text))
     )
     return F.coalesce(_rfc822(text), iso)
 
