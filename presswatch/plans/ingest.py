@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from presswatch.config import RunParams, Watchlist
 from presswatch.functions.dates import store_timestamp, utc_timestamp
-from presswatch.operators.classify import classify, distinct_seq, label_for_store
+from presswatch.functions.text import hits_label
+from presswatch.operators.classify import classify, detect_entities, distinct_seq, label_for_store
 from presswatch.operators.dedupe import keep_first_per_url, stored_url_set, url_winners
 from presswatch.operators.numbering import number_rows
 from presswatch.operators.store import ArticleStore
@@ -123,8 +124,9 @@ def append_batches(
 
 def landed_candidates(raw: DataFrame, watchlist: Watchlist, params: RunParams) -> DataFrame:
     """Landed rows that name a tracked person, one per ``seq``, with their
-    stored label and date."""
-    labelled = label_for_store(classify(distinct_seq(raw), watchlist))
+    stored label and date.  Rows that name nobody are dropped before copies
+    are looked for, so their text is never shuffled."""
+    labelled = label_for_store(distinct_seq(classify(raw, watchlist)))
     return with_store_dates(labelled, params)
 
 
@@ -140,11 +142,11 @@ def ingest_rejections(store: ArticleStore, raw: DataFrame, watchlist: Watchlist,
     """Why each landed row is not appended: ``no_person``, then
     ``duplicate_in_batch`` (another row wins its URL), then
     ``already_stored``."""
-    rows = distinct_seq(raw)
-    classified = classify(rows, watchlist)
-    no_person = rows.join(classified.select("seq"), "seq", "left_anti").select(
-        "seq", "url", F.lit("no_person").alias("reason")
-    )
+    # Names are looked for once; what follows needs no text.
+    label = hits_label(F.col("hits"))
+    rows = distinct_seq(detect_entities(raw, watchlist).select("seq", "url", watchlist.rank_of(label).alias("bucket_rank")))
+    classified = rows.filter(F.col("bucket_rank").isNotNull())
+    no_person = rows.filter(F.col("bucket_rank").isNull()).select("seq", "url", F.lit("no_person").alias("reason"))
     order = ["bucket_rank", "seq"]
     winners = url_winners(classified, ["seq"], order).filter(F.col("url").isNotNull())
     duplicates = (

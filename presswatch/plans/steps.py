@@ -19,9 +19,13 @@ from presswatch.sources import feeds as feed_src
 from presswatch.sources.tables import read_table, read_watchlist
 
 
-def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return distinct_seq(read_table(spark, tables_dir, "raw_articles"))
+    return read_table(spark, tables_dir, "raw_articles")
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distinct_seq(_landed(spark, tables_dir))
 
 
 def run_normalize_dates(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
@@ -38,25 +42,27 @@ def run_normalize_dates_utc(spark: SparkSession, tables_dir: str, params: RunPar
 
 def run_detect_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     watchlist = read_watchlist(spark, tables_dir)
-    return detect_entities(_raw(spark, tables_dir), watchlist).select("seq", "hits")
+    return distinct_seq(detect_entities(_landed(spark, tables_dir), watchlist).select("seq", "hits"))
 
 
 def run_classify_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     watchlist = read_watchlist(spark, tables_dir)
-    return classify(_raw(spark, tables_dir), watchlist).select("seq", "label", "bucket_rank")
+    return distinct_seq(classify(_landed(spark, tables_dir), watchlist).select("seq", "label", "bucket_rank"))
 
 
 def run_classify_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     watchlist = read_watchlist(spark, tables_dir)
-    api_rows = _raw(spark, tables_dir).filter(F.col("origin") == "api")
-    return classify(api_rows, watchlist).select(
-        "seq", F.col("searched").alias("politician"), F.col("label").alias("bucket"), "bucket_rank"
+    api_rows = _landed(spark, tables_dir).filter(F.col("origin") == "api")
+    return distinct_seq(
+        classify(api_rows, watchlist).select(
+            "seq", F.col("searched").alias("politician"), F.col("label").alias("bucket"), "bucket_rank"
+        )
     )
 
 
 def run_dedupe_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     watchlist = read_watchlist(spark, tables_dir)
-    classified = classify(_raw(spark, tables_dir), watchlist)
+    classified = distinct_seq(classify(_landed(spark, tables_dir), watchlist))
     return keep_first_per_url(classified, ["seq"], ["bucket_rank", "seq"]).select(
         "seq", "url", "label", "bucket_rank"
     )

@@ -30,7 +30,7 @@ def keyword_search(archive: DataFrame, watchlist: Watchlist, params: RunParams)
     group limit, so each map task ships at most ``limit`` rows per window.
     """
     first = F.trunc(F.to_date(params.start_col()), "month")
-    last = F.trunc(F.to_date(params.as_of_col()), "month")
+    end = F.add_months(F.trunc(F.to_date(params.as_of_col()), "month"), 1)
     month = F.trunc(F.to_date(F.col("published_at")), "month")
     title = F.lower(F.col("title"))
     content = F.lower(F.col("content"))
@@ -48,8 +48,9 @@ def keyword_search(archive: DataFrame, watchlist: Watchlist, params: RunParams)
     )
     hits = (
         archive.filter(F.col("lang").isin(*SEARCH_LANGUAGES))
+        # Bounds on the stored column itself reach the Parquet reader.
+        .filter((F.col("published_at") >= first.cast("timestamp")) & (F.col("published_at") < end.cast("timestamp")))
         .withColumn("month_start", month)
-        .filter((F.col("month_start") >= first) & (F.col("month_start") <= last))
         .select("seq", "published_at", "month_start", F.explode(matches).alias("m"))
         .select("m.entity", "m.entity_pos", "month_start", "published_at", "seq")
     )
