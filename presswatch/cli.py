@@ -20,7 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from presswatch.config import RunParams
-from presswatch.plans import ingest, reports, sentiment, steps, streams
+from presswatch.plans import ingest, outcomes, reports, sentiment, steps, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -28,7 +28,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job by name: ``run_<name>`` functions of the plan modules."""
     found: dict[str, Job] = {}
-    for module in (ingest, reports, sentiment, steps, streams):
+    for module in (ingest, outcomes, reports, sentiment, steps, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("run_") and fn.__module__ == module.__name__:
                 found[name[len("run_") :]] = fn

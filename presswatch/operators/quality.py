@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from presswatch.config import MIXED, SENTIMENTS, RunParams, Watchlist
 from presswatch.functions.dates import utc_timestamp
-from presswatch.operators.classify import distinct_seq
 from presswatch.functions.text import article_text, entity_hits
+from presswatch.operators.classify import distinct_seq
+from presswatch.operators.numbering import number_rows
 from presswatch.sources import api as api_src
 from presswatch.sources import feeds as feed_src
 
@@ -61,6 +62,43 @@ def _named(e, watchlist: Watchlist):
     return e["published"].isNotNull() & (F.size(entity_hits(watchlist, article_text(title, content))) > 0)
 
 
+def feed_gaps(docs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog feed, how often two fetches in a row share no entry, so that
+    entries in between may have been missed, and the share of a fetch's links
+    that the fetch before it already had.
+
+    Fetches are numbered over all feeds at once, and each meets the one before
+    it by number, so a feed with very many fetches is spread over tasks.
+    """
+    feeds = catalog.select("feed_url").distinct()
+    links = F.transform("entries", lambda e: feed_src.unicode_trim(e["link"]))
+    fetches = (
+        feed_src.parse_documents(docs.join(feeds, "feed_url", "left_semi"))
+        .filter("parsed")
+        .select("feed_url", "fetched_at", "doc_id", F.array_distinct(F.filter(links, lambda l: l != "")).alias("links"))
+    )
+    numbered = number_rows(fetches, ["feed_url", "fetched_at", "doc_id"], 1, name="n")
+    before = numbered.select("feed_url", (F.col("n") + 1).alias("n"), F.col("links").alias("links_before"))
+    compared = (F.size("links") > 0) & (F.size("links_before") > 0)
+    shared = F.size(F.array_intersect("links", "links_before"))
+    per_feed = (
+        numbered.join(before, ["feed_url", "n"], "left")
+        .select("feed_url", F.when(compared, shared).alias("shared"), F.size("links").alias("own"))
+        .groupBy("feed_url")
+        .agg(
+            F.count(F.lit(1)).alias("documents"),
+            F.count("shared").alias("compared"),
+            F.count_if(F.col("shared") == 0).alias("gaps"),
+            (F.sum("shared") / F.sum(F.when(F.col("shared").isNotNull(), F.col("own")))).alias("repeat_share"),
+        )
+    )
+    return feeds.join(per_feed, "feed_url", "left").select(
+        "feed_url",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("documents", "compared", "gaps")],
+        "repeat_share",
+    )
+
+
 def backfill_coverage(responses: DataFrame, windows: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Per search window: calls, failed calls, articles, calls that hit the
     100-row cap and articles naming a tracked person (title and
@@ -98,22 +136,50 @@ def backfill_coverage(responses: DataFrame, windows: DataFrame, watchlist: Watch
     )
 
 
+def _landing_delays(raw: DataFrame, params: RunParams) -> DataFrame:
+    """Distinct landed articles with ``pub``, their publication time as a true
+    UTC instant (null when unreadable), and the flags ``late`` (published more
+    than ``late_days`` before landing) and ``future`` (after landing)."""
+    ts, fallback = utc_timestamp(F.col("published_raw"), params.as_of_col())
+    late_cutoff = F.col("landed_at") - F.make_dt_interval(F.lit(params.late_days))
+    return (
+        distinct_seq(raw.select("seq", "batch_id", "source", "landed_at", "published_raw"))
+        .withColumn("pub", F.when(~fallback, ts))
+        .withColumn("late", F.col("pub") < late_cutoff)
+        .withColumn("future", F.col("pub") > F.col("landed_at"))
+    )
+
+
+def source_lateness(raw: DataFrame, params: RunParams) -> DataFrame:
+    """Per outlet, how many landed articles are undated, late or dated in the
+    future, and the late and future shares of the dated ones."""
+    counts = (
+        _landing_delays(raw, params)
+        .groupBy("source")
+        .agg(
+            F.count(F.lit(1)).alias("articles"),
+            F.count_if(F.col("pub").isNull()).alias("undated"),
+            F.count_if("late").alias("late"),
+            F.count_if("future").alias("future"),
+        )
+    )
+    dated = F.nullif(F.col("articles") - F.col("undated"), F.lit(0))
+    return counts.withColumn("late_share", F.col("late") / dated).withColumn("future_share", F.col("future") / dated)
+
+
 def landing_lateness(raw: DataFrame, params: RunParams) -> DataFrame:
     """Per landing batch: distinct landed articles, how many carry no
     readable publication time, how many were published more than
     ``late_days`` before landing (late), how many after landing (future),
     and the mean delay in hours over the dated, not-future articles.
     Publication times are read as true UTC instants (offsets applied)."""
-    ts, fallback = utc_timestamp(F.col("published_raw"), params.as_of_col())
-    rows = distinct_seq(raw).select("batch_id", "landed_at", F.when(~fallback, ts).alias("pub"))
-    late_cutoff = F.col("landed_at") - F.make_dt_interval(F.lit(params.late_days))
     # Whole seconds: an average of integers does not depend on summation order.
     delay_seconds = F.unix_seconds("landed_at") - F.unix_seconds("pub")
-    return rows.groupBy("batch_id").agg(
+    return _landing_delays(raw, params).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("pub").isNull()).alias("undated"),
-        F.count_if(F.col("pub") < late_cutoff).alias("late"),
-        F.count_if(F.col("pub") > F.col("landed_at")).alias("future"),
+        F.count_if("late").alias("late"),
+        F.count_if("future").alias("future"),
         (F.avg(F.when(F.col("pub") <= F.col("landed_at"), delay_seconds)) / F.lit(3600.0)).alias(
             "mean_delay_hours"
         ),

@@ -268,7 +268,7 @@ UNION_ARRIVAL = ["_part", "fetched_at", "_k1", "_k2", "_k3", "pos"]
 _UNION_COLUMNS = ["origin", "searched", "source", "title", "url", "published_raw", "content"]
 
 
-def _feed_landing(articles: DataFrame) -> DataFrame:
+def feed_landing(articles: DataFrame) -> DataFrame:
     return articles.select(
         F.lit(0).alias("_part"),
         "fetched_at",
@@ -288,7 +288,7 @@ def _feed_landing(articles: DataFrame) -> DataFrame:
     )
 
 
-def _api_landing(responses: DataFrame, watchlist: Watchlist) -> DataFrame:
+def api_landing(responses: DataFrame, watchlist: Watchlist) -> DataFrame:
     rows = api_src.normalize_api(api_src.api_articles(api_src.responses_with_rank(responses, watchlist)))
     return rows.select(
         F.lit(1).alias("_part"),
@@ -312,7 +312,7 @@ def union_articles(
 ) -> DataFrame:
     """Feed and search-API article rows in one landing set, all rows kept,
     numbered ``arrival`` 1.. with feed rows first."""
-    landed = _feed_landing(feed_src.feed_articles(docs, catalog)).unionByName(_api_landing(responses, watchlist))
+    landed = feed_landing(feed_src.feed_articles(docs, catalog)).unionByName(api_landing(responses, watchlist))
     numbered = number_rows(landed, UNION_ARRIVAL, 1, name="arrival")
     return numbered.select("arrival", *_UNION_COLUMNS)
 
@@ -340,7 +340,7 @@ def combined_ingest(
         quarantine_responses(responses, f"{store.root}/quarantine/responses/load={load}")
         entries = feed_src.entries_of(parsed.filter(F.col("_known")))
         feed = feed_src.normalize_feed(feed_src.dated_entries(feed_src.attribute_source(entries, catalog)))
-        landed = _feed_landing(feed).unionByName(_api_landing(responses, watchlist))
+        landed = feed_landing(feed).unionByName(api_landing(responses, watchlist))
         labelled = label_for_store(classify(landed, watchlist))
         cand = with_store_dates(labelled, params)
         return append_candidates(store, cand, UNION_ARRIVAL, UNION_ARRIVAL, load)

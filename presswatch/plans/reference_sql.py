@@ -540,10 +540,10 @@ FROM win LEFT JOIN per_response p ON p.entity = win.entity AND p.month_start = w
 GROUP BY 1, 2"""
 )
 
-LANDING_LATENESS = """
-WITH r AS (SELECT DISTINCT seq, batch_id, landed_at AT TIME ZONE 'UTC' AS landed_at, published_raw FROM raw_articles),
+_LANDING_DELAYS = """
+WITH r AS (SELECT DISTINCT seq, batch_id, source, landed_at AT TIME ZONE 'UTC' AS landed_at, published_raw FROM raw_articles),
 m AS (
-  SELECT seq, batch_id, landed_at,
+  SELECT seq, batch_id, source, landed_at,
          regexp_full_match(published_raw,
            '([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})(\\.[0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?') AS ok,
          regexp_extract(published_raw,
@@ -552,13 +552,15 @@ m AS (
   FROM r
 ),
 p AS (
-  SELECT batch_id, landed_at,
+  SELECT batch_id, source, landed_at,
          CASE WHEN ok THEN try_strptime(g.wall, '%Y-%m-%dT%H:%M:%S')
               - to_seconds((CASE WHEN g.sign = '-' THEN -1 ELSE 1 END)
                   * (coalesce(TRY_CAST(nullif(g.hh, '') AS INTEGER), 0) * 3600
                      + coalesce(TRY_CAST(nullif(g.mm, '') AS INTEGER), 0) * 60)) END AS pub
   FROM m
-)
+)"""
+
+LANDING_LATENESS = _LANDING_DELAYS + """
 SELECT batch_id,
        CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE pub IS NULL) AS BIGINT) AS undated,
@@ -567,6 +569,64 @@ SELECT batch_id,
        avg(CAST(epoch(landed_at) - epoch(pub) AS BIGINT)) FILTER (WHERE pub <= landed_at) / 3600.0 AS mean_delay_hours
 FROM p GROUP BY batch_id"""
 
+SOURCE_LATENESS = _LANDING_DELAYS + """,
+c AS (
+  SELECT source, count(*) AS articles, count(*) - count(pub) AS undated,
+         count(*) FILTER (WHERE pub < landed_at - INTERVAL 20 DAY) AS late,
+         count(*) FILTER (WHERE pub > landed_at) AS future, nullif(count(pub), 0) AS dated
+  FROM p GROUP BY source
+)
+SELECT source, articles, undated, late, future, late / dated AS late_share, future / dated AS future_share FROM c"""
+
+TRENDING_TERMS = (
+    "WITH"
+    + _NEWS
+    + """,
+a AS (
+  SELECT id, politician, published_at >= TIMESTAMP '2024-12-16 12:00:00' AS recent,
+         lower(title || ' ' || content) AS text
+  FROM w WHERE politician IN (SELECT name FROM watchlist)
+),
+t AS (
+  SELECT politician, count(*) FILTER (WHERE recent) AS r, count(*) FILTER (WHERE NOT recent) AS e
+  FROM a GROUP BY politician
+),
+words AS (SELECT DISTINCT id, politician, recent, unnest(regexp_extract_all(text, '\\pL+')) AS word FROM a),
+c AS (
+  SELECT politician, word, count(*) FILTER (WHERE recent) AS recent, count(*) FILTER (WHERE NOT recent) AS earlier
+  FROM words GROUP BY politician, word
+),
+x AS (
+  SELECT c.*, CAST(recent AS HUGEINT) * greatest(e, 1) - CAST(earlier AS HUGEINT) * greatest(r, 1) AS exact,
+         recent / greatest(r, 1) - earlier / greatest(e, 1) AS rise
+  FROM c JOIN t USING (politician)
+),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY politician ORDER BY exact DESC, word) AS rank FROM x WHERE exact > 0
+)
+SELECT politician, CAST(rank AS INTEGER) AS rank, word, recent, earlier, rise FROM k WHERE rank <= 20"""
+)
+
+CO_MENTIONS = (
+    "WITH"
+    + _NEWS
+    + ","
+    + _WATCHLIST_RE
+    + """,
+h AS (
+  SELECT w.id, strftime(published_at, '%Y-%m') AS month, wl.name
+  FROM w JOIN wl ON regexp_matches(lower(title || ' ' || content), wl.re)
+),
+b AS (
+  SELECT a.month, a.name AS person_a, b.name AS person_b, count(*) AS n
+  FROM h a JOIN h b USING (id) GROUP BY ALL
+)
+SELECT m.month, p.name AS person_a, q.name AS person_b, coalesce(b.n, 0) AS n
+FROM (SELECT DISTINCT strftime(published_at, '%Y-%m') AS month FROM w) m
+JOIN wl p ON true JOIN wl q ON p.entity_pos < q.entity_pos
+LEFT JOIN b ON b.month = m.month AND b.person_a = p.name AND b.person_b = q.name"""
+)
+
 # Landed batches applied one after another: a URL goes to its earliest batch,
 # ids run in (batch_id, bucket_rank, seq) order.
 _INCREMENTAL = (

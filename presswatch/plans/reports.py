@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from presswatch.config import RunParams, Watchlist
 from presswatch.operators import reports as R
+from presswatch.operators import trends
 from presswatch.operators.exports import export_csv
 from presswatch.schemas import NEWS, NEWS_COLUMNS
 from presswatch.session import ensure_utc, new_run_dir
@@ -70,6 +71,16 @@ def run_daily_mentions(spark: SparkSession, tables_dir: str, params: RunParams =
     return R.daily_mentions(_counts(spark, tables_dir, params), watchlist)
 
 
+def run_trending_terms(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
+    news = scan_news(spark, table_path(tables_dir, "news"))
+    return trends.trending_terms(news, read_watchlist(spark, tables_dir), params)
+
+
+def run_co_mentions(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
+    news = scan_news(spark, table_path(tables_dir, "news"))
+    return trends.co_mentions(news, read_watchlist(spark, tables_dir), params)
+
+
 def run_export_csv(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
     """Write the window as CSV below a fresh run folder; return the rows."""
     out = f"{new_run_dir(spark, 'export_csv')}/news_csv"
@@ -91,7 +102,7 @@ def report_run(news: DataFrame, watchlist_df: DataFrame, out_dir: str, params: R
     R.coverage_counts(window, params).write.mode("overwrite").parquet(counts_path)
     counts = news.sparkSession.read.parquet(counts_path)
     for name, df in R.all_reports(counts, watchlist, params).items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     return exported
 
 

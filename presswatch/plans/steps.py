@@ -83,6 +83,11 @@ def run_landing_lateness(spark: SparkSession, tables_dir: str, params: RunParams
     return quality.landing_lateness(read_table(spark, tables_dir, "raw_articles"), params)
 
 
+def run_source_lateness(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
+    ensure_utc(spark)
+    return quality.source_lateness(read_table(spark, tables_dir, "raw_articles"), params)
+
+
 def run_approx_distinct_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.approx_distinct_urls(read_table(spark, tables_dir, "raw_articles"))
 
@@ -131,6 +136,10 @@ def run_feed_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_gaps(_docs(spark, tables_dir), read_table(spark, tables_dir, "feed_catalog"))
+
+
 # -- search API and archive --------------------------------------------
 
 
