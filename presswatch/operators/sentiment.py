@@ -3,9 +3,8 @@
 The score follows the published rule-based method of Hutto and Gilbert
 (ICWSM 2014): word valences from a lexicon, adjusted for emphasis (all-caps
 words, boosters and dampeners), negation and a contrastive "but", summed and
-normalised to a compound score in [-1, 1].  The lexicon is a table and the
-rule words are parameters; no claim is made to match any particular
-library's output.
+normalised to a compound score in [-1, 1].  The lexicon and the rule words
+are tables; no claim is made to match any particular library's output.
 
 Plan: each article's text is cleaned with regex replacements and split into
 tokens;
@@ -20,7 +19,10 @@ summed as decimals so the result does not depend on row order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,34 +34,19 @@ _DEC = "decimal(20,6)"
 
 @dataclass(frozen=True)
 class SentimentRules:
-    """Rule words and weights of the scorer."""
+    """Phrases that change the valences near them, and the scorer's constants.
 
-    # Words that strengthen the next sentiment word.
-    boosters: tuple[str, ...] = (
-        "very", "extremely", "deeply", "really", "highly", "hugely", "incredibly",
-        "truly", "totally", "absolutely", "completely", "especially", "remarkably",
-    )
-    # Words that weaken the next sentiment word.
-    dampeners: tuple[str, ...] = (
-        "barely", "hardly", "slightly", "somewhat", "marginally", "scarcely", "partly", "little",
-        "kinda", "sorta",
-    )
-    # Words that flip the polarity of a following sentiment word.
-    negations: tuple[str, ...] = (
-        "not", "no", "never", "without", "nor", "neither", "none", "nobody", "nothing",
-        "nowhere", "cannot", "isnt", "arent", "wasnt", "werent", "dont", "doesnt", "didnt",
-        "wont", "wouldnt", "cant", "couldnt", "shouldnt", "hasnt", "havent", "hadnt",
-    )
-    # "never so good", "never this bad": emphasis, not negation.
-    never_emphasis: tuple[str, ...] = ("so", "this")
-    never_emphasis_scalar: float = 1.25
-    # "least good" negates, "at least good" and "very least" do not.
-    least: str = "least"
-    least_exceptions: tuple[str, ...] = ("at", "very")
+    ``boosters`` add their weight to the size of a valence up to three words
+    later, and ``factors`` (negations above all) multiply it.  ``idioms`` have
+    a valence of their own.  A phrase counts as one word, so the weight of
+    "at least" replaces that of "least".
+    """
+
+    boosters: dict[str, float] = field(default_factory=dict)
+    factors: dict[str, float] = field(default_factory=dict)
+    idioms: dict[str, float] = field(default_factory=dict)
     contrast: str = "but"
-    booster_step: float = 0.293
     caps_step: float = 0.733
-    negation_scalar: float = -0.74
     distance_scale: tuple[float, float, float] = (1.0, 0.95, 0.9)
     before_contrast: float = 0.5
     after_contrast: float = 1.5
@@ -69,6 +56,33 @@ class SentimentRules:
     question_cap: float = 0.96
     alpha: float = 15.0
 
+    @classmethod
+    def from_df(cls, rules: DataFrame) -> "SentimentRules":
+        """Rules from a table of ``phrase``, ``role`` and ``weight``, which is
+        read to the driver as configuration."""
+        weights: dict[str, dict[str, float]] = {"booster": {}, "factor": {}, "idiom": {}}
+        for r in rules.select("phrase", "role", "weight").collect():
+            weights[r.role][r.phrase.lower()] = float(r.weight)
+        return cls(weights["booster"], weights["factor"], weights["idiom"])
+
+    @property
+    def phrases(self) -> list[str]:
+        """Rules of several words, those with most words first."""
+        several = {p for p in (*self.boosters, *self.factors, *self.idioms) if " " in p}
+        return sorted(several, key=lambda p: (-p.count(" "), p))
+
+
+def _one_word(phrase: str) -> str:
+    return phrase.replace(" ", "_")
+
+
+def _weight(weights: dict[str, float], token: Column) -> Column:
+    """The weight of a token, null when it has none."""
+    if not weights:
+        return F.lit(None).cast("double")
+    pairs = [F.lit(x) for phrase, weight in weights.items() for x in (_one_word(phrase), weight)]
+    return F.element_at(F.create_map(*pairs), token)
+
 
 def _dec(x: float | Column) -> Column:
     return (x if isinstance(x, Column) else F.lit(x)).cast(_DEC)
@@ -80,19 +94,26 @@ _PUNCT = r"\p{Punct}\p{IsPunctuation}"
 # characters; group 1 is that text.
 _STRIPPABLE = rf"(?<!\S)[{_PUNCT}]*([^\s{_PUNCT}]\S+?[^\s{_PUNCT}])[{_PUNCT}]*(?!\S)"
 _ONE_CHAR = r"(?<!\S)\S(?!\S)"
-_EDGE_SPACE = r"^\s+|\s+$"
 # A token with an upper-case letter and no lower-case letter (words in
 # scripts without case never count as written in capitals).
 _ALL_CAPS = r"(?<!\S)[^\s\p{Ll}\p{Lt}]*\p{Lu}[^\s\p{Ll}\p{Lt}]*(?!\S)"
 
 
-def _clean_text(text: Column) -> Column:
-    """The text with edge punctuation stripped from each whitespace token
-    (kept as written when stripping would leave two characters or fewer) and
-    one-character tokens dropped.  Plain regex replacements over the whole
-    text keep this step inside code generation."""
-    stripped = F.regexp_replace(text, _STRIPPABLE, "$1")
-    return F.regexp_replace(F.regexp_replace(stripped, _ONE_CHAR, ""), _EDGE_SPACE, "")
+def _clean_text(text: Column, phrases: list[str]) -> Column:
+    """The text with single spaces, edge punctuation stripped from each token
+    (kept as written when stripping would leave two characters or fewer),
+    one-character tokens dropped and each of ``phrases`` joined to one token.
+    Plain regex replacements over the whole text keep this step inside code
+    generation."""
+    spaced = F.regexp_replace(F.translate(text, "\u2019", "'"), r"(?U)\s+", " ")
+    stripped = F.regexp_replace(spaced, _STRIPPABLE, "$1")
+    clean = F.trim(F.regexp_replace(F.regexp_replace(stripped, _ONE_CHAR, ""), " +", " "))
+    for phrase in phrases:
+        words = phrase.split(" ")
+        written = " ".join(f"({re.escape(w)})" for w in words)
+        joined = "_".join(f"${i + 1}" for i in range(len(words)))
+        clean = F.regexp_replace(clean, rf"(?iu)(?<!\S){written}(?!\S)", joined)
+    return clean
 
 
 def _tokens(clean: Column) -> Column:
@@ -103,45 +124,13 @@ def _is_caps(t: Column) -> Column:
     return t.rlike(r"\p{Lu}") & (t == F.upper(t))
 
 
-def _polarity(rules: SentimentRules) -> Column:
-    """Factor from the three preceding tokens ``p1`` (nearest) .. ``p3``: each
-    negation multiplies by ``negation_scalar``, except "never" followed by
-    "so"/"this" (emphasis) and "without doubt" (no change); "least" right
-    before the word negates unless it follows "at" or "very"."""
-    p1, p2, p3 = F.col("p1"), F.col("p2"), F.col("p3")
-    scalar = F.lit(rules.negation_scalar)
-    one = F.lit(1.0)
-
-    def negation(c: Column) -> Column:
-        return F.coalesce(F.regexp_replace(c, "'", "").isin(*rules.negations) | c.endswith("n't"), F.lit(False))
-
-    emphasis = rules.never_emphasis
-    f1 = F.when(negation(p1), scalar).otherwise(one)
-    f2 = (
-        F.when((p2 == "never") & p1.isin(*emphasis), F.lit(rules.never_emphasis_scalar))
-        .when((p2 == "without") & (p1 == "doubt"), one)
-        .when(negation(p2), scalar)
-        .otherwise(one)
-    )
-    f3 = (
-        F.when((p3 == "never") & (p2.isin(*emphasis) | p1.isin(*emphasis)), F.lit(rules.never_emphasis_scalar))
-        .when((p3 == "without") & ((p2 == "doubt") | (p1 == "doubt")), one)
-        .when(negation(p3), scalar)
-        .otherwise(one)
-    )
-    least = F.when(
-        (p1 == rules.least) & (p2.isNull() | ~p2.isin(*rules.least_exceptions)), scalar
-    ).otherwise(one)
-    return f1 * f2 * f3 * least
-
-
-def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRules = SentimentRules()) -> DataFrame:
+def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRules) -> DataFrame:
     """``(id, compound)`` for every article, from title + space + content
     with case kept; text without lexicon words scores 0."""
     text = F.concat_ws(" ", F.coalesce(F.col("title"), F.lit("")), F.coalesce(F.col("content"), F.lit("")))
     prepared = articles.select("id", text.alias("_text")).select(
         "id",
-        _clean_text(F.col("_text")).alias("_clean"),
+        _clean_text(F.col("_text"), rules.phrases).alias("_clean"),
         F.least(F.length(F.regexp_replace("_text", r"[^!]", "")), F.lit(rules.exclaim_max)).alias("excl"),
         F.length(F.regexp_replace("_text", r"[^?]", "")).alias("quest"),
     )
@@ -182,10 +171,11 @@ def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRu
         *[F.get("toks", F.col("i") - k).alias(f"r{k}") for k in (1, 2, 3)],
     )
     lex = lexicon.select(F.lower("token").alias("token"), F.col("valence").cast("double").alias("_v"))
-    # Only lexicon words carry a valence (rule words never do); every article
-    # keeps its first row so that text without lexicon words scores 0.
+    # Idioms and lexicon words carry a valence, boosters never do; every
+    # article keeps its first row so that text without such words scores 0.
+    token = F.col("token")
     joined = tokens.join(lex, "token", "left").withColumn(
-        "v0", F.when(~F.col("token").isin(*rules.boosters, *rules.dampeners), F.col("_v"))
+        "v0", F.coalesce(_weight(rules.idioms, token), F.when(_weight(rules.boosters, token).isNull(), F.col("_v")))
     )
     hits = joined.filter(F.col("v0").isNotNull() | F.col("i").isNull() | (F.col("i") == 0))
 
@@ -201,16 +191,11 @@ def sentiment_scores(articles: DataFrame, lexicon: DataFrame, rules: SentimentRu
         "v0",
         F.when(F.col("v0") < 0, F.lit(-1.0)).otherwise(F.lit(1.0)).alias("sign"),
         (caps & _is_caps(F.col("raw"))).alias("caps_word"),
-        *[
-            (
-                F.when(F.col(f"p{k}").isin(*rules.boosters), F.lit(rules.booster_step))
-                .when(F.col(f"p{k}").isin(*rules.dampeners), F.lit(-rules.booster_step))
-                .otherwise(F.lit(0.0))
-            ).alias(f"b{k}")
-            for k in (1, 2, 3)
-        ],
+        *[F.coalesce(_weight(rules.boosters, F.col(f"p{k}")), F.lit(0.0)).alias(f"b{k}") for k in (1, 2, 3)],
         *[F.coalesce(caps & _is_caps(F.col(f"r{k}")), F.lit(False)).alias(f"c{k}") for k in (1, 2, 3)],
-        _polarity(rules).alias("polarity"),
+        reduce(
+            mul, (F.coalesce(_weight(rules.factors, F.col(f"p{k}")), F.lit(1.0)) for k in (1, 2, 3))
+        ).alias("polarity"),
     )
     boost = sum(
         (

@@ -11,6 +11,8 @@ table (an existing ``news`` table) is the store's starting content.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,14 @@ SCORES = T.StructType(
     ]
 )
 
+RUN_LOG = T.StructType(
+    [
+        T.StructField("run", T.StringType()),
+        T.StructField("started", T.TimestampType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -183,6 +193,14 @@ class ArticleStore:
         schema = T.StructType(NEWS.fields + [T.StructField("load", T.StringType())])
         return self.spark.read.schema(schema).parquet(self.articles_dir).filter(F.col("load").isin(*loads))
 
+    def log_run(self, run: str, started: datetime, rows: int) -> None:
+        """Add one line to the log of runs on this store."""
+        line = self.spark.createDataFrame([(run, started, rows)], RUN_LOG)
+        line.write.mode("append").parquet(f"{self.root}/runs")
+
+    def runs(self) -> DataFrame:
+        return self.spark.read.schema(RUN_LOG).parquet(f"{self.root}/runs")
+
     def write_scores(self, scores: DataFrame, load: str) -> int:
         obs = Observation(f"scored_{load}".replace("-", "_"))
         (

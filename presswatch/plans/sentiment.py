@@ -9,11 +9,11 @@ from presswatch.config import RunParams
 from presswatch.operators.sentiment import SentimentRules, sentiment_label, sentiment_scores, unscored
 from presswatch.operators.store import ArticleStore
 from presswatch.session import ensure_utc, new_run_dir
-from presswatch.sources.tables import read_table, table_path
+from presswatch.sources.tables import read_rules, read_table, table_path
 
 
 def label_articles(
-    articles: DataFrame, lexicon: DataFrame, params: RunParams = RunParams(), rules: SentimentRules = SentimentRules()
+    articles: DataFrame, lexicon: DataFrame, rules: SentimentRules, params: RunParams = RunParams()
 ) -> DataFrame:
     """``(id, compound, sentiment)`` for the given articles."""
     scores = sentiment_scores(articles, lexicon, rules)
@@ -21,25 +21,41 @@ def label_articles(
 
 
 def sentiment_backfill(
-    store: ArticleStore, lexicon: DataFrame, load: str, params: RunParams = RunParams()
+    store: ArticleStore, lexicon: DataFrame, rules: SentimentRules, load: str, params: RunParams = RunParams()
 ) -> int:
     """Score every stored article that has no label yet and write the labels
     to the store's score table; returns how many were scored.  Rows already
     labelled are never rescored, so a second run scores nothing."""
     backlog = unscored(store.news())
-    return store.write_scores(label_articles(backlog, lexicon, params), load)
+    return store.write_scores(label_articles(backlog, lexicon, rules, params), load)
+
+
+def lexicon_switch(
+    news: DataFrame, lexicon: DataFrame, rules: SentimentRules, params: RunParams = RunParams()
+) -> DataFrame:
+    """How the stored labels would change under another lexicon: articles per
+    ``politician``, stored label and label by ``lexicon``.  Articles without a
+    label are left out and the store stays as it is."""
+    labelled = news.filter(F.col("sentiment").isNotNull())
+    anew = label_articles(labelled, lexicon, rules, params).select("id", F.col("sentiment").alias("new_label"))
+    return (
+        labelled.select("id", "politician", F.col("sentiment").alias("old_label"))
+        .join(anew, "id")
+        .groupBy("politician", "old_label", "new_label")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
 
 
 def run_sentiment_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     news = read_table(spark, tables_dir, "news")
-    return sentiment_scores(news, read_table(spark, tables_dir, "lexicon"))
+    return sentiment_scores(news, read_table(spark, tables_dir, "lexicon"), read_rules(spark, tables_dir))
 
 
 def run_sentiment_label(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
     ensure_utc(spark)
     news = read_table(spark, tables_dir, "news")
-    return label_articles(news, read_table(spark, tables_dir, "lexicon"), params)
+    return label_articles(news, read_table(spark, tables_dir, "lexicon"), read_rules(spark, tables_dir), params)
 
 
 def _store(spark: SparkSession, tables_dir: str, job: str) -> ArticleStore:
@@ -51,7 +67,8 @@ def run_apply_sentiment(spark: SparkSession, tables_dir: str, params: RunParams
     """The store after labelling its backlog: every row, labels filled in by
     id, rows that already had a label unchanged."""
     store = _store(spark, tables_dir, "apply_sentiment")
-    sentiment_backfill(store, read_table(spark, tables_dir, "lexicon"), "scores-1", params)
+    lexicon, rules = read_table(spark, tables_dir, "lexicon"), read_rules(spark, tables_dir)
+    sentiment_backfill(store, lexicon, rules, "scores-1", params)
     return store.news()
 
 
@@ -59,9 +76,9 @@ def run_sentiment_backfill(spark: SparkSession, tables_dir: str, params: RunPara
     """Label the backlog, then run again (which must score nothing); returns
     the labels written by the first run."""
     store = _store(spark, tables_dir, "sentiment_backfill")
-    lexicon = read_table(spark, tables_dir, "lexicon")
-    sentiment_backfill(store, lexicon, "run-1", params)
-    second = sentiment_backfill(store, lexicon, "run-2", params)
+    lexicon, rules = read_table(spark, tables_dir, "lexicon"), read_rules(spark, tables_dir)
+    sentiment_backfill(store, lexicon, rules, "run-1", params)
+    second = sentiment_backfill(store, lexicon, rules, "run-2", params)
     if second:
         raise RuntimeError(f"a second backfill scored {second} rows")
     return spark.read.parquet(store.score_dir("run-1"))

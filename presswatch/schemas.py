@@ -37,6 +37,14 @@ LEXICON = T.StructType(
     [T.StructField("token", T.StringType()), T.StructField("valence", T.DecimalType(4, 2))]
 )
 
+SENTIMENT_RULES = T.StructType(
+    [
+        T.StructField("phrase", T.StringType()),
+        T.StructField("role", T.StringType()),
+        T.StructField("weight", T.DecimalType(4, 3)),
+    ]
+)
+
 FEED_DOCUMENTS = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -91,6 +99,7 @@ TABLES = {
     "watchlist": WATCHLIST,
     "feed_catalog": FEED_CATALOG,
     "lexicon": LEXICON,
+    "sentiment_rules": SENTIMENT_RULES,
     "feed_documents": FEED_DOCUMENTS,
     "api_responses": API_RESPONSES,
     "raw_articles": RAW_ARTICLES,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from presswatch.config import Watchlist
+from presswatch.operators.sentiment import SentimentRules
 from presswatch.schemas import TABLES
 
 
@@ -22,3 +23,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_watchlist(spark: SparkSession, tables_dir: str) -> Watchlist:
     return Watchlist.from_df(read_table(spark, tables_dir, "watchlist"))
+
+
+def read_rules(spark: SparkSession, tables_dir: str) -> SentimentRules:
+    return SentimentRules.from_df(read_table(spark, tables_dir, "sentiment_rules"))

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from presswatch.config import RunParams
+from presswatch.operators.sentiment import SentimentRules
 from presswatch.operators.store import ArticleStore
 from presswatch.schemas import NEWS
 from presswatch.plans.sentiment import label_articles
 
 
 class ScoreApplier:
-    def __init__(self, store: ArticleStore, lexicon: DataFrame, params: RunParams):
+    def __init__(self, store: ArticleStore, lexicon: DataFrame, rules: SentimentRules, params: RunParams):
         self.store = store
         self.lexicon = lexicon
+        self.rules = rules
         self.params = params
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
@@ -32,7 +34,7 @@ class ScoreApplier:
         if scored is not None:
             backlog = backlog.join(scored.select("id"), "id", "left_anti")
         # The load may replace itself, so it is worked out before it is written.
-        self.store.write_scores(label_articles(backlog, self.lexicon, self.params).checkpoint(), load)
+        self.store.write_scores(label_articles(backlog, self.lexicon, self.rules, self.params).checkpoint(), load)
 
 
 def store_article_stream(store: ArticleStore) -> DataFrame:
@@ -42,12 +44,14 @@ def store_article_stream(store: ArticleStore) -> DataFrame:
     return store.spark.readStream.schema(schema).parquet(store.articles_dir)
 
 
-def label_as_stored(store: ArticleStore, lexicon: DataFrame, checkpoint: str, params: RunParams = RunParams()) -> None:
+def label_as_stored(
+    store: ArticleStore, lexicon: DataFrame, rules: SentimentRules, checkpoint: str, params: RunParams = RunParams()
+) -> None:
     """Label the articles appended since the last run (a scheduled run that
     stops once caught up)."""
     query = (
         store_article_stream(store)
-        .writeStream.foreachBatch(ScoreApplier(store, lexicon, params))
+        .writeStream.foreachBatch(ScoreApplier(store, lexicon, rules, params))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

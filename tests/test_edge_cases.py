@@ -9,7 +9,7 @@ from presswatch.config import RunParams, Watchlist
 from presswatch.functions.dates import store_timestamp, utc_timestamp
 from presswatch.operators import reports as R
 from presswatch.operators.classify import classify, label_for_store
-from presswatch.operators.sentiment import sentiment_label, sentiment_scores
+from presswatch.operators.sentiment import SentimentRules, sentiment_label, sentiment_scores
 from presswatch.schemas import LEXICON
 
 from .builders import news_rows, raw_rows, watchlist_df
@@ -161,10 +161,17 @@ def test_top_sources_ties_break_by_source(spark):
     assert got == [(1, "c", 2), (2, "a", 1)]
 
 
+RULES = SentimentRules(
+    boosters={"very": 0.293, "kinda": -0.293, "kind of": -0.293},
+    factors={"not": -0.74, "never": -0.74, "without": -0.74, "never so": 1.25, "without doubt": 1.0, "least": -0.74, "at least": 1.0},
+    idioms={"good grief": -1.2},
+)
+
+
 def _scores(spark, texts, lexicon):
     lex = spark.createDataFrame([(w, v) for w, v in lexicon.items()], LEXICON)
     articles = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], "id long, title string, content string")
-    return {r.id: r.compound for r in sentiment_scores(articles, lex).collect()}
+    return {r.id: r.compound for r in sentiment_scores(articles, lex, RULES).collect()}
 
 
 def test_sentiment_rules(spark):
@@ -184,6 +191,9 @@ def test_sentiment_rules(spark):
         "the least good",  # negated
         "at least good",  # not negated
         "kinda good",  # dampened
+        "Kind of good",  # dampened by a phrase
+        "good grief, not",  # the idiom's valence, not that of its word
+        "very\u00a0good",  # a no-break space parts words
     ]
     got = _scores(spark, texts, lexicon)
 
@@ -203,6 +213,9 @@ def test_sentiment_rules(spark):
         9: c(1.9 * -0.74),
         10: c(1.9),
         11: c(1.9 - 0.293),
+        12: c(1.9 - 0.293),
+        13: c(-1.2),
+        14: c(1.9 + 0.293),
     }
 
 

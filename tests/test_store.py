@@ -97,13 +97,14 @@ def test_landed_dates_use_the_store_rule(spark, store):
 
 
 def test_compaction_folds_labels_and_keeps_content(spark, store, tmp_path):
+    from presswatch.operators.sentiment import SentimentRules
     from presswatch.plans.sentiment import sentiment_backfill
     from presswatch.schemas import LEXICON
     from decimal import Decimal
 
     _append(spark, store, [{"seq": 1, "title": "Vorlakis has a good day", "url": "https://e.example/1"}], "one")
     lexicon = spark.createDataFrame([("good", Decimal("1.90"))], LEXICON)
-    sentiment_backfill(store, lexicon, "scores-1")
+    sentiment_backfill(store, lexicon, SentimentRules(), "scores-1")
     compacted = store.compact(str(tmp_path / "generation-2"))
     assert sorted(tuple(r) for r in compacted.news().collect()) == sorted(tuple(r) for r in store.news().collect())
     assert compacted.scores() is None

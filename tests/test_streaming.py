@@ -113,6 +113,7 @@ def test_articles_are_labelled_once_as_they_land_in_the_store(spark, tmp_path):
     from decimal import Decimal
 
     from presswatch.schemas import LEXICON
+    from presswatch.operators.sentiment import SentimentRules
     from presswatch.streaming.sentiment import label_as_stored
 
     wl = Watchlist.from_df(watchlist_df(spark))
@@ -128,10 +129,10 @@ def test_articles_are_labelled_once_as_they_land_in_the_store(spark, tmp_path):
         ingest.append_articles(store, rows, wl, params, f"b{b}")
 
     land(0)
-    label_as_stored(store, lexicon, checkpoint, params)
+    label_as_stored(store, lexicon, SentimentRules(), checkpoint, params)
     land(1)
-    label_as_stored(store, lexicon, checkpoint, params)
-    label_as_stored(store, lexicon, checkpoint, params)
+    label_as_stored(store, lexicon, SentimentRules(), checkpoint, params)
+    label_as_stored(store, lexicon, SentimentRules(), checkpoint, params)
     scored = [r.id for r in store.scores().collect()]
     assert sorted(scored) == sorted(r.id for r in store.appended().collect())
     assert len(scored) == len(set(scored))
