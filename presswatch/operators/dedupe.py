@@ -4,7 +4,7 @@ Null URLs never conflict, so every null-URL row is kept.  The winner of a
 URL is the row with the lowest ``(bucket_rank, order...)``.  The winner is
 found by an aggregate over narrow key columns with map-side partial
 aggregation (which keeps a hot URL from landing whole in one task); the
-full rows then semi-join the winners by their unique row key.
+full rows then join the winners by their unique row key.
 """
 
 from __future__ import annotations
@@ -21,35 +21,35 @@ def url_winners(
     order: Sequence[str],
     null_key: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``url`` and ``row_key`` of the first row by ``order`` per non-null URL,
-    and per ``null_key`` among null-URL rows (defaults to ``row_key``, which
+    """``url``, ``order`` and ``row_key`` of the first row by ``order`` per
+    non-null URL, and per ``null_key`` among null-URL rows (defaults to ``row_key``, which
     keeps every null-URL row)."""
     nk = list(null_key or row_key)
-    fields = [F.col(c) for c in order] + [F.col(c) for c in row_key if c not in order]
+    fields = [*order, *[c for c in row_key if c not in order]]
     return (
         df.withColumn("_nk", F.when(F.col("url").isNull(), F.struct(*[F.col(c) for c in nk])))
         .groupBy("url", "_nk")
         .agg(F.min(F.struct(*fields)).alias("_w"))
-        .select("url", *[F.col(f"_w.{c}").alias(c) for c in row_key])
+        .select("url", *[F.col(f"_w.{c}").alias(c) for c in fields])
     )
 
 
-def keep_first_per_url(
+def keep_first_per_url(df: DataFrame, row_key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` that win their URL; ``row_key`` must identify a row."""
+    return df.join(url_winners(df, row_key, order).select(*row_key), list(row_key), "left_semi")
+
+
+def new_winners(
     df: DataFrame,
     row_key: Sequence[str],
     order: Sequence[str],
-    stored_urls: DataFrame | None = None,
+    stored_urls: DataFrame,
     null_key: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Rows of ``df`` that win their URL and whose URL is not yet stored.
-
-    ``row_key`` must identify a row.  Null URLs never conflict with stored
-    rows; among themselves they are deduplicated by ``null_key``.
-    """
+    """The :func:`url_winners` whose URL is not yet stored.  Null URLs never
+    conflict with stored rows."""
     winners = url_winners(df, row_key, order, null_key)
-    if stored_urls is not None:
-        winners = winners.join(already_stored(stored_urls, winners), "url", "left_anti")
-    return df.join(winners.select(*row_key), list(row_key), "left_semi")
+    return winners.join(already_stored(stored_urls, winners), "url", "left_anti")
 
 
 def already_stored(stored_urls: DataFrame, batch: DataFrame) -> DataFrame:

@@ -7,6 +7,10 @@ failed load be rewritten.  Sentiment labels computed later go to
 ``scores/load=<name>`` as ``(id, compound, sentiment)``; the ``news`` view is
 the articles left-joined to their scores.  An optional read-only ``base``
 table (an existing ``news`` table) is the store's starting content.
+
+Articles lie in date order inside the files of a load, and compaction gives
+each file its own range of dates, so that a report reads only the parts of
+files that its window meets.
 """
 
 from __future__ import annotations
@@ -158,7 +162,8 @@ class ArticleStore:
         """
         target = target_root.rstrip("/")
         base = f"{target}/base"
-        self.news().repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(base)
+        by_date = self.news().repartitionByRange("published_at", "id").sortWithinPartitions("published_at", "id")
+        by_date.write.mode("overwrite").parquet(base)
         for name in ("progress", "landed"):
             if _fs_exists(self.spark, f"{self.root}/{name}"):
                 self.spark.read.parquet(f"{self.root}/{name}").write.mode("overwrite").parquet(f"{target}/{name}")
@@ -172,6 +177,8 @@ class ArticleStore:
         obs = Observation(f"added_{load}".replace("-", "_"))
         (
             rows.select(*NEWS_COLUMNS)
+            .hint("rebalance")  # few files, however many tasks found articles
+            .sortWithinPartitions("published_at")
             .observe(obs, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
             .parquet(self.load_dir(load))
@@ -183,6 +190,8 @@ class ArticleStore:
         loads present in ``rows`` are replaced whole, others are untouched."""
         (
             rows.select(*NEWS_COLUMNS, "load")
+            .hint("rebalance", F.col("load"))
+            .sortWithinPartitions("load", "published_at")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load")

@@ -10,10 +10,10 @@ All paths share one append step (:func:`append_candidates`):
 2. winners whose URL is already stored are dropped: the store's URL column
    is first filtered by the batch's URLs with a semi-join that Spark can
    broadcast, so the store is scanned but not shuffled;
-3. the survivors are numbered ``max(id) + 1 ...`` in ``(bucket_rank,
+3. the survivors' keys are numbered ``max(id) + 1 ...`` in ``(bucket_rank,
    arrival)`` order without a single-partition window;
-4. the rows are written as one load of the store, and the row count is
-   observed during the write.
+4. the text is joined to the numbered keys once, for the write of one load
+   of the store; the row count is observed during the write.
 """
 
 from __future__ import annotations
@@ -29,10 +29,9 @@ from presswatch.config import RunParams, Watchlist
 from presswatch.functions.dates import store_timestamp, utc_timestamp
 from presswatch.functions.text import hits_label
 from presswatch.operators.classify import classify, detect_entities, distinct_seq, label_for_store
-from presswatch.operators.dedupe import keep_first_per_url, stored_url_set, url_winners
+from presswatch.operators.dedupe import new_winners, stored_url_set, url_winners
 from presswatch.operators.numbering import number_rows
 from presswatch.operators.store import ArticleStore
-from presswatch.schemas import NEWS_COLUMNS
 from presswatch.session import ensure_utc, new_run_dir
 from presswatch.sources import api as api_src
 from presswatch.sources import archive as archive_src
@@ -54,6 +53,23 @@ def with_store_dates(df: DataFrame, params: RunParams) -> DataFrame:
     return df.withColumn("published_at", ts).withColumn("used_fallback", fallback)
 
 
+def numbered_articles(
+    candidates: DataFrame,
+    stored: DataFrame,
+    row_key: Sequence[str],
+    order: Sequence[str],
+    first_id: int,
+    null_key: Sequence[str] | None = None,
+) -> DataFrame:
+    """The candidates that ``stored`` lacks, one per URL, as store rows with
+    ids from ``first_id`` on.  Only keys are sorted, numbered and checkpointed."""
+    winners = new_winners(candidates, row_key, order, stored_url_set(stored), null_key).drop("url")
+    ids = number_rows(winners, winners.columns, first_id)
+    return candidates.join(ids.select(*row_key, "id"), list(row_key)).withColumn(
+        "sentiment", F.lit(None).cast("string")
+    )
+
+
 def append_candidates(
     store: ArticleStore,
     candidates: DataFrame,
@@ -75,11 +91,8 @@ def append_candidates(
     # keep them so parsing and name detection run once.
     cand = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        kept = keep_first_per_url(cand, row_key, order, stored_url_set(stored), null_key)
         first_id = store.max_id(exclude_load=load) + 1
-        numbered = number_rows(kept, order + [c for c in row_key if c not in order], first_id)
-        rows = numbered.withColumn("sentiment", F.lit(None).cast("string")).select(*NEWS_COLUMNS)
-        added = store.write_load(rows, load)
+        added = store.write_load(numbered_articles(cand, stored, row_key, order, first_id, null_key), load)
     finally:
         cand.unpersist()
     return AppendResult(store.read_load(load), added)
@@ -100,22 +113,14 @@ def append_batches(
     ``(batch_id, bucket_rank, arrival)`` order.  Each batch becomes its own
     load; the store is read without these loads, so a retry rewrites them
     whole.  ``load_format`` names a batch's load from its id, as a printf
-    pattern that Python and Spark apply alike.  Returns the appended rows
-    with their ``load``."""
+    pattern that Python and Spark apply alike.  ``candidates`` are read twice:
+    pass persisted ones.  Returns the appended rows with their ``load``."""
     loads = [load_format % b for b in batch_ids]
     order = ["batch_id", "bucket_rank", *arrival]
     stored = store.articles(exclude_load=loads)
-    cand = candidates.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = keep_first_per_url(cand, ["batch_id", *row_key], order, stored_url_set(stored), null_key)
-        first_id = store.max_id(exclude_load=loads) + 1
-        numbered = number_rows(kept, order + [c for c in row_key if c not in order], first_id)
-        rows = numbered.withColumn("sentiment", F.lit(None).cast("string")).withColumn(
-            "load", F.format_string(load_format, F.col("batch_id"))
-        )
-        store.write_loads(rows)
-    finally:
-        cand.unpersist()
+    first_id = store.max_id(exclude_load=loads) + 1
+    rows = numbered_articles(candidates, stored, ["batch_id", *row_key], order, first_id, null_key)
+    store.write_loads(rows.withColumn("load", F.format_string(load_format, F.col("batch_id"))))
     return store.read_loads(loads)
 
 

@@ -6,7 +6,9 @@ import io
 
 import pytest
 
-from presswatch.plans import reports, sentiment, steps
+from presswatch.config import RunParams
+from presswatch.plans import ingest, reports, sentiment, steps
+from presswatch.sources.tables import read_table, read_watchlist
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -55,3 +57,13 @@ def test_reports_prune_columns_and_push_the_window(spark, tables_dir, job):
 def test_archive_limit_runs_before_the_shuffle(spark, tables_dir):
     plan = _plan(steps.run_keyword_search(spark, tables_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_articles_are_numbered_without_their_text(spark, tables_dir):
+    raw = read_table(spark, tables_dir, "raw_articles")
+    candidates = ingest.landed_candidates(raw, read_watchlist(spark, tables_dir), RunParams())
+    news = read_table(spark, tables_dir, "news")
+    plan = _plan(ingest.numbered_articles(candidates, news, ["seq"], ["bucket_rank", "seq"], 1))
+    numbered = [part for part in plan.split("\n\n") if "Scan ExistingRDD" in part and "Output" in part]
+    assert numbered
+    assert not [part for part in numbered if "title" in part or "content" in part]

@@ -164,3 +164,32 @@ def test_live_counts_survive_a_restart(spark, tmp_path):
     got = run()
     expected = _rows(R.daily_mentions(R.coverage_counts(R.date_window(store.news(), params), params), wl))
     assert got == expected
+
+
+def test_live_counts_take_later_dated_articles_once_they_are_due(spark, tmp_path):
+    from presswatch.operators import reports as R
+
+    wl = Watchlist.from_df(watchlist_df(spark))
+    today, later = dt.datetime(2024, 12, 1, 12), dt.datetime(2024, 12, 3, 9)
+    seed = str(tmp_path / "seed")
+    news_rows(spark, [(1, "Seed", "Outlet", None, later, "", "Ostrenko", None)]).write.parquet(seed)
+    store = ArticleStore(spark, str(tmp_path / "store"), base=seed)
+    landing = str(tmp_path / "landing")
+    rows = [
+        {"seq": 1, "title": "Vorlakis", "published_raw": "2024-12-01T10:00:00Z"},
+        {"seq": 2, "title": "Vorlakis", "published_raw": "2024-12-03T09:00:00Z"},
+        {"seq": 3, "title": "Vorlakis", "published_raw": "2024-12-03T09:00:01Z"},
+    ]
+    raw_rows(spark, rows).write.parquet(landing)
+
+    def run(as_of):
+        params = RunParams(as_of=as_of)
+        live = S.LiveCounts(store, params)
+        live.start(store.articles())
+        stream = S.landing_stream(spark, landing, RAW_ARTICLES)
+        applier = S.landed_applier(store, wl, params, after_append=live)
+        S.run_until_caught_up(stream, applier, str(tmp_path / "checkpoint"))
+        return {(r.day.day, r.politician): r.n for r in R.daily_mentions(live.counts(), wl).collect() if r.n}
+
+    assert run(today) == {(1, "Vorlakis"): 1}
+    assert run(later) == {(1, "Vorlakis"): 1, (3, "Vorlakis"): 1, (3, "Ostrenko"): 1}
