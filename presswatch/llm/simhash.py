@@ -112,6 +112,10 @@ def joined_labels(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.
     """For each of ``n`` items the first item that pairs connect it to."""
     labels = np.arange(n)
     for a, b in pairs:
+        # Links found so far count again: joining two groups moves their first
+        # items, and the others must follow.
+        linked = np.flatnonzero(labels != np.arange(n))
+        a, b = np.concatenate([a, linked]), np.concatenate([b, labels[linked]])
         while True:
             low, before = np.minimum(labels[a], labels[b]), labels.copy()
             for old in (labels[a], labels[b], a, b):
@@ -119,8 +123,6 @@ def joined_labels(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.
             labels = labels[labels]
             if (labels == before).all():
                 break
-    while (labels != labels[labels]).any():
-        labels = labels[labels]
     return labels
 
 

@@ -67,6 +67,20 @@ def test_pairs_equal_brute_force():
         assert got == {(int(i), int(j)) for i, j in zip(a, b) if i < j}
 
 
+def test_later_blocks_join_earlier_groups():
+    blocks = [[(0, 4), (1, 5), (2, 6), (3, 7), (3, 8)], [(6, 7), (5, 6), (8, 9), (4, 9)]]
+    assert simhash.joined_labels(10, (np.array(b).T for b in blocks)).tolist() == [0] * 10
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        pairs = rng.integers(0, 60, (55, 2))
+        want = np.arange(60)
+        for _ in range(60):
+            for a, b in pairs:
+                want[a] = want[b] = min(want[a], want[b])
+        got = simhash.joined_labels(60, (block.T for block in np.split(pairs, 11)))
+        assert got.tolist() == want.tolist()
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = simhash.near_duplicates(odd_docs).collect()
     assert len(rows) == 12
