@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswatch.llm.tables import hash_fraction, running_total, stored
-from presswatch.llm.tokenizing import load_encoding
+from presswatch.llm.tokenizing import load_encoding, token_ids
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Lengths that share a sequence, and the number of such sequences.
@@ -33,11 +33,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(tokenizer).encode_to_numpy
+        encoding = load_encoding(tokenizer)
         for batch in batches:
             owners, rows = [], []
             for row, text in enumerate(batch.column("text")):
-                ids = encode(text.as_py() or "", allowed_special="all").astype("<u4")
+                ids = token_ids(encoding, text.as_py() or "").astype("<u4")
                 ids = np.append(ids, np.uint32(end_id))
                 borders = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(borders, borders[1:])):

@@ -10,7 +10,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswatch.llm.tokenizing import load_encoding
+from presswatch.llm.tokenizing import load_encoding, token_ids
 
 #: Merges never cross a space that stands before other text, so the stretches
 #: between such spaces are counted on their own.
@@ -27,7 +27,9 @@ class PieceCounts(dict):
         self.encoding = encoding
 
     def count(self, text: str) -> int:
-        return len(self.encoding.encode(text, allowed_special="all"))
+        if len(text) <= _LONGEST:  # a short list is made faster than an array
+            return len(self.encoding.encode(text, allowed_special="all"))
+        return len(token_ids(self.encoding, text))
 
     def __missing__(self, word: str) -> int:
         n = self.count(" " + word)

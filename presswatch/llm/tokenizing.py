@@ -9,11 +9,17 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 
+import numpy as np
 import tiktoken
 
 #: How byte-level BPE cuts text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as ``SPLIT`` sees it, in runs so long that they are encoded apart:
+#: the pattern gives up on runs of about a million characters.
+_LONG_RUN_CHARS = 100_000
+_LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _LONG_RUN_CHARS)
 
 
 def tokenizer_file(name: str) -> str:
@@ -45,3 +51,21 @@ def load_encoding(path: str) -> tiktoken.Encoding:
         if piece not in special
     }
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of ``text``, however long its runs of white space are; special
+    strings inside it count as one token."""
+    if len(text) < _LONG_RUN_CHARS:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    found, start = [], 0
+    specials = tuple(encoding.special_tokens_set)
+    for run in _LONG_RUN.finditer(text):
+        end = run.end()
+        # The last white space before other text belongs to what follows.
+        if end < len(text) and not text.startswith(specials, end):
+            end -= 1
+        found.append(encoding.encode_to_numpy(text[start : run.start()], allowed_special="all"))
+        found.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+        start = end
+    return np.concatenate([*found, encoding.encode_to_numpy(text[start:], allowed_special="all")])

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from presswatch.llm import packing
 from presswatch.llm.token_counts import PieceCounts, with_token_counts
-from presswatch.llm.tokenizing import load_encoding, tokenizer_file
+from presswatch.llm.tokenizing import load_encoding, token_ids, tokenizer_file
 
 FILE = tokenizer_file("byte_bpe_50k.json")
 
@@ -31,6 +31,16 @@ def test_ids_and_counts_equal_the_library(text):
     assert ids is None or ids == got
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \u3000\t"])
+@pytest.mark.parametrize("end", ["", "end", "\x1cend", "<|endoftext|>end", "!\n\n end"])
+def test_very_long_white_space(library, space, end):
+    text = "It's a start" + space * (1_500_000 // len(space)) + end
+    want = library.encode(text, add_special_tokens=False).ids
+    encoding = load_encoding(FILE)
+    assert token_ids(encoding, text).tolist() == want
+    assert PieceCounts(encoding).total(text) == len(want)
+
+
 def test_counts_of_odd_texts(odd_docs, no_docs, library):
     rows = with_token_counts(odd_docs, FILE, limit=512).collect()
     for r in rows:
