@@ -13,6 +13,7 @@ from presswatch.session import new_run_dir
 #: Hash values are cut to this many bits before they become fractions, so
 #: that every value is exact as a double.
 _FRACTION_BITS = 52
+_LEAST_DRAWN = 1000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -27,9 +28,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def bounded_sample(df: DataFrame, most: int, *order: Column | str, seed: int = 0) -> DataFrame:
     """At most ``most`` rows of ``df``: the first in ``order``, out of a random
     few times as many, so that tasks together send no more than that however
-    many there are."""
-    rows = df.count()
-    few = df.sample(4 * most / rows, seed=seed) if rows > 4 * most else df
+    many there are.  Small samples come from ``_LEAST_DRAWN`` rows, about, as
+    a draw of a few rows can come out empty."""
+    rows, drawn = df.count(), max(4 * most, _LEAST_DRAWN)
+    few = df.sample(fraction=drawn / rows, seed=seed) if rows > drawn else df
     return few.orderBy(*order).limit(most)
 
 
