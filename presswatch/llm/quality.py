@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswatch.llm.tables import bounded_sample
+from presswatch.llm.tables import bounded_sample, stored
 
 #: Groups of characters whose shares of a text's UTF-8 bytes are features.
 _GROUPS = (
@@ -98,7 +98,8 @@ def fit_preferences(
 def train_quality(
     docs: DataFrame, labels: DataFrame, sample: int = 10_000, threshold: float = 0.3, seed: int = 0
 ) -> QualityModel:
-    """Fit on a random sample of at most ``sample`` labelled documents.
+    """Fit on a random sample of at most ``sample`` labelled documents, and cut
+    the scores of all documents at the share of bad ones among all labels.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a
     null in either do not count.  Only the features of the sample reach the
@@ -120,7 +121,40 @@ def train_quality(
         .sort_values(["doc_id", "quality"])
     )
     rows = np.array(found["features"].tolist(), np.float64)
-    return fit_preferences(rows, found["quality"].to_numpy() == 1, threshold, seed=seed)
+    model = fit_preferences(rows, found["quality"].to_numpy() == 1, threshold, seed=seed)
+    if not model.weights.any():
+        return model
+
+    @F.pandas_udf("double")
+    def raw(texts: pd.Series) -> pd.Series:
+        if texts.empty:
+            return pd.Series([], dtype="float64")
+        return pd.Series(model.raw(np.array([features(t or "") for t in texts])))
+
+    bad = known.agg(F.avg((F.col("quality") != 1).cast("double"))).first()[0]
+    return replace(model, cut=quantile(stored(docs.select(raw("text").alias("score")), "raw-scores"), bad))
+
+
+def quantile(scores: DataFrame, share: float, ranges: int = 4096) -> float:
+    """Where ``share`` of all values of ``score`` are smaller.
+
+    Values are counted in equal ranges, then those of the range that holds the
+    place in finer ones, so at most ``ranges`` counts reach the driver at once.
+    """
+    total, low, high = scores.agg(F.count("score"), F.min("score"), F.max("score")).first()
+    left = min(int(share * total), total - 1)
+    for _ in range(3):
+        step = (high - low) / ranges
+        if not step:
+            break
+        place = F.least(F.floor((F.col("score") - low) / step), F.lit(ranges - 1)).alias("place")
+        inside = scores.where(F.col("score").between(low, high)).groupBy(place).count().orderBy("place").collect()
+        for at, n in inside:
+            if left < n:
+                break
+            left -= n
+        low, high = low + at * step, low + (at + 1) * step
+    return low
 
 
 def quality_score(model: QualityModel, text: Column | str = "text") -> Column:

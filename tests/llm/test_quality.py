@@ -21,6 +21,15 @@ def test_held_out_documents_are_told_apart(spark, tables_dir):
     assert ((rows.score >= 0.3) == (rows.predicted == 1)).all()
 
 
+def test_the_cut_rests_on_all_documents(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    model = quality.train_quality(docs, labels, sample=60)
+    scores = sorted(r[0] for r in docs.select(quality.quality_score(model)).collect())
+    bad = labels.where("quality = 0").count() / labels.count()
+    assert abs(scores[int(bad * len(scores))] - model.threshold) < 1e-5
+
+
 def test_odd_rows_get_a_score(spark, odd_docs, no_docs):
     labels = spark.createDataFrame(
         [(1, 1), (1, 1), (2, 0), (2, 1), (None, 1), (4, None), (99, 0)], "doc_id long, quality int"
