@@ -33,12 +33,12 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources so that sources weigh more evenly; no
-    document is lost."""
+    """Repeat documents of small sources so that sources weigh more evenly, and
+    put all in the mixture's order; no document is lost."""
     words = F.size(F.split(F.coalesce("text", F.lit("")), r"\s+"))
     tokens = stored(docs.select("doc_id", "source", words.alias("tokens")), "source-tokens")
     plan = mixing.mixing_plan(tokens, ["doc_id"], most_repeats=MOST_REPEATS)
-    return mixing.mix(docs, plan, ["doc_id"]).select(docs.columns)
+    return mixing.mix(docs, plan, ["doc_id"]).orderBy("mix_order").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

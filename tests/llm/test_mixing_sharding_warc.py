@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import zstandard
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from presswatch.llm import mixing, sharding, warc
 
 
@@ -34,6 +35,13 @@ def test_no_document_is_lost_and_repeats_are_limited(spark):
     assert abs(sum(r.tokens for r in half if r.source == "hot") / sum(r.tokens for r in half) - weights["hot"]) < 0.03
 
 
+def test_pipeline_keeps_the_order_of_the_mixture(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat('s', id div 1000) AS source", "'some words' AS text")
+    found = [r.source for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    half = Counter(found[: len(found) // 2])
+    assert all(abs(half[s] - n / 2) < 0.1 * n + 2 for s, n in Counter(found).items())
+
+
 def test_entropy_target_and_budget(spark):
     docs = skewed(spark).where("source is not null")
     plan = mixing.mixing_plan(docs, ["doc_id"], entropy=1.99, budget=100_000).collect()
