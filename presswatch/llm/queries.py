@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswatch.llm import knn, mixing, packing, pii, quality, sharding, simhash, sketches, warc
+from presswatch.llm import knn, mixing, packing, pii, quality, rules, sharding, simhash, sketches, warc
 from presswatch.llm.tables import stored
 from presswatch.llm.token_counts import with_token_counts
 from presswatch.llm.tokenizing import tokenizer_file
@@ -151,3 +151,16 @@ def run_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         sketches.resemblance(F.col("own"), F.col("edited")).alias("near_edited"),
         sketches.resemblance(F.col("own"), F.col("next")).alias("near_next"),
     )
+
+
+def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every text and whether it is kept: short and repetitive
+    texts are not, nor are those that fail one of the quality rules."""
+    docs = rules.text_statistics(_table(spark, folder, "documents").select("doc_id", "text"))
+    failed = rules.failed_rule(rules.RULES, rules.measure_rules(docs, rules.RULES))
+    return (
+        docs.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
+        # A text that the base rejects needs no further rule.
+        .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(failed.isNull()))
+        .drop("text")
+    )

@@ -12,12 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RANGE = float(2**64)
-
+from presswatch.llm.tables import let
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is worked out once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
+_RANGE = float(2**64)
 
 
 def sketch(text: Column, k: int = 128, words: int = 5) -> Column:
@@ -33,7 +30,7 @@ def sketch(text: Column, k: int = 128, words: int = 5) -> Column:
         shifted = [F.slice(hashes, i + 1, n) for i in range(words)]
         return F.transform(F.arrays_zip(*shifted), lambda s: F.xxhash64(s))
 
-    hashes = _let(F.transform(found, lambda w: F.xxhash64(w)), shingles)
+    hashes = let(F.transform(found, lambda w: F.xxhash64(w)), shingles)
     kept = F.slice(F.array_sort(F.array_distinct(hashes)), 1, k)
     return F.when(F.size(found) > 0, kept).otherwise(F.array().cast("array<bigint>"))
 
@@ -45,7 +42,7 @@ def merged(a: Column, b: Column, k: int = 128) -> Column:
 
 def _shared(a: Column, b: Column, k: int, share: Callable[[Column, Column], Column]) -> Column:
     """``share`` of the joint sketch and of its members that both parts have."""
-    return _let(merged(a, b, k), lambda u: share(u, F.array_intersect(u, F.array_intersect(a, b))))
+    return let(merged(a, b, k), lambda u: share(u, F.array_intersect(u, F.array_intersect(a, b))))
 
 
 def resemblance(a: Column, b: Column, k: int = 128) -> Column:

@@ -3,7 +3,7 @@ running totals that stay spread when one key holds most of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,11 @@ def bounded_sample(df: DataFrame, most: int, *order: Column | str, seed: int = 0
     return few.orderBy(*order).limit(most)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def hash_fraction(*values: Column | str | int) -> Column:
     """A value in [0, 1) that looks random but depends on ``values`` alone."""
     cols = [F.lit(v) if isinstance(v, int) else v for v in values]
