@@ -25,7 +25,7 @@ def scaled_integers(vector: Column, scale: int = 256) -> Column:
     return F.when(sound, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
+def matrix(column: pa.Array, width: int) -> np.ndarray:
     """Integer vectors as rows; shorter ones are filled with zeros."""
     sizes = np.diff(column.offsets.to_numpy())
     flat = column.flatten().to_numpy(zero_copy_only=False)
@@ -57,7 +57,7 @@ class Space:
         return np.sqrt(np.maximum(squares, 0))
 
 
-def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Inner products as integers, through floats where these are exact."""
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * max(rows.shape[1], 1)
     if largest < 2**53:
@@ -65,7 +65,7 @@ def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return queries @ rows.T
 
 
-def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def topproducts(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """For every query the ``k`` other rows with the largest inner product,
     ties to the smaller id: ``query_id``, ``rank`` (from 1), ``vec_id``,
     ``score``.
@@ -95,7 +95,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = min(_MOST_PIVOTS, -(-queries // _QUERIES))
     chosen = bounded_sample(rows, pivots, F.xxhash64("vec_id")).select("vector").toArrow()["vector"].combine_chunks()
-    space = Space(_matrix(chosen, width), longest)
+    space = Space(matrix(chosen, width), longest)
     near = _candidate_summary(rows, space, width, k)
     radius, crowd = _query_summary(rows, space, width)
     apart = np.sqrt(np.maximum(((space.pivots[:, None] - space.pivots[None]) ** 2).sum(2), 0))
@@ -110,7 +110,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         """Queries to every piece of their group, candidates to every group
         within reach: ``tile`` numbers group, part and piece."""
         for batch in batches:
-            found, ids = _matrix(batch.column("vector"), width), batch.column("vec_id").to_numpy()
+            found, ids = matrix(batch.column("vector"), width), batch.column("vec_id").to_numpy()
             asks = batch.column("is_query").to_numpy(zero_copy_only=False).astype(bool)
             who, tiles, roles = [], [], []
             groups = space.to_pivots(found, True).argmin(1)
@@ -137,7 +137,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     def solve(tile: pa.Table) -> pa.Table:
         tile = tile.combine_chunks().sort_by("vec_id")
         asks = tile["asks"].to_numpy()
-        ids, found = tile["vec_id"].to_numpy(), _matrix(_whole(tile["vector"]), width)
+        ids, found = tile["vec_id"].to_numpy(), matrix(whole(tile["vector"]), width)
         return pa.Table.from_pandas(best_rows(ids[asks], found[asks], ids[~asks], found[~asks], k), preserve_index=False)
 
     tiles = rows.mapInArrow(send, "tile long, asks boolean, vec_id long, vector array<long>")
@@ -150,7 +150,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     )
 
 
-def _whole(column: pa.ChunkedArray) -> pa.Array:
+def whole(column: pa.ChunkedArray) -> pa.Array:
     joined = column.combine_chunks()
     return joined.chunk(0) if isinstance(joined, pa.ChunkedArray) else joined
 
@@ -160,7 +160,7 @@ def best_rows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows:
     found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
     for start in range(0, len(query_ids) if len(ids) else 0, 256):
         mine = query_ids[start : start + 256]
-        scores = _products(queries[start : start + 256], rows)
+        scores = products(queries[start : start + 256], rows)
         scores[mine[:, None] == ids] = np.iinfo(np.int64).min
         least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
         a, b = np.nonzero((scores >= least) & (mine[:, None] != ids))
@@ -176,7 +176,7 @@ def _candidate_summary(rows: DataFrame, space: Space, width: int, k: int) -> np.
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distances = space.to_pivots(_matrix(batch.column("vector"), width), False)
+            distances = space.to_pivots(matrix(batch.column("vector"), width), False)
             found = pd.DataFrame({"pivot": distances.argmin(1), "distance": distances.min(1)})
             found = found.sort_values("distance").groupby("pivot").head(k + 1)
             yield pa.RecordBatch.from_pandas(found.astype({"pivot": "int64"}), preserve_index=False)
@@ -194,7 +194,7 @@ def _query_summary(rows: DataFrame, space: Space, width: int) -> tuple[np.ndarra
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distances = space.to_pivots(_matrix(batch.column("vector"), width), True)
+            distances = space.to_pivots(matrix(batch.column("vector"), width), True)
             found = pd.DataFrame({"pivot": distances.argmin(1).astype("int64"), "distance": distances.min(1)})
             yield pa.RecordBatch.from_pandas(found, preserve_index=False)
 
