@@ -156,10 +156,11 @@ def run_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every text and whether it is kept: short and repetitive
     texts are not, nor are those that fail one of the quality rules."""
-    docs = rules.text_statistics(_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
     failed = rules.failed_rule(rules.RULES, rules.measure_rules(docs, rules.RULES))
     return (
-        docs.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
+        rules.text_statistics(docs)
+        .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
         # A text that the base rejects needs no further rule.
         .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(failed.isNull()))
         .drop("text")

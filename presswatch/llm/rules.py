@@ -98,13 +98,13 @@ class RuleFigures:
 
 
 def measure_rules(docs: DataFrame, rules: Mapping[str, str], sample: int = 2000, runs: int = 3) -> list[RuleFigures]:
-    """Run every rule alone on a stored sample of at most ``sample`` rows and
+    """Run every rule alone on a stored sample of at most ``sample`` texts and
     return the rules by rejections per second, most first.
 
     The least of ``runs`` times counts, less that of reading the same columns
     without a rule.  Equally good rules stay in the given order.
     """
-    few = stored(bounded_sample(docs, sample, F.xxhash64("text")), "rule-sample")
+    few = stored(text_statistics(stored(bounded_sample(docs.select("text"), sample, F.xxhash64("text")), "texts")), "rule-sample")
 
     def least(condition: str) -> tuple[float, float]:
         seconds, share = [], 0.0

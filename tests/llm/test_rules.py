@@ -35,8 +35,8 @@ def test_statistics_equal_plain_python(spark, odd_docs, small_dir):
 
 def test_cascade_rejects_what_any_rule_rejects(spark, odd_docs, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("text").unionByName(odd_docs.select("text"))
-    docs = rules.text_statistics(docs)
     order = rules.measure_rules(docs, rules.RULES, sample=100, runs=1)
+    docs = rules.text_statistics(docs)
     assert {f.name for f in order} == set(rules.RULES)
     assert [f.worth for f in order] == sorted((f.worth for f in order), reverse=True)
     single = [F.coalesce(F.expr(rule), F.lit(False)).alias(name) for name, rule in rules.RULES.items()]
@@ -63,6 +63,5 @@ def test_good_texts_are_kept(spark, tables_dir):
 
 
 def test_without_texts(no_docs):
-    docs = rules.text_statistics(no_docs)
-    order = rules.measure_rules(docs, rules.RULES, runs=1)
-    assert docs.select(rules.failed_rule(rules.RULES, order)).collect() == []
+    order = rules.measure_rules(no_docs, rules.RULES, runs=1)
+    assert rules.text_statistics(no_docs).select(rules.failed_rule(rules.RULES, order)).collect() == []
