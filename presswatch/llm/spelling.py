@@ -25,6 +25,8 @@ LETTERS = "[A-Za-zÀ-ÿ]+"
 _GRAMS = 1 << 16
 #: Grams among which two of three are disjoint.
 _PREFIX = 3
+#: Slices of a word's part beside a pivot, one of which may differ.
+_SLICES = 3
 #: Words that one pivot meets in one task, about.
 _CELL = 4096
 
@@ -92,18 +94,27 @@ def _signed(words: DataFrame) -> DataFrame:
     counts = [0] * _GRAMS
     for r in words.where("length(word) > 1").select(F.explode(grams).alias("gram")).groupBy(slot.alias("slot")).count().collect():
         counts[r.slot] = r["count"]
-    kind = pa.list_(pa.struct([("gram", pa.string()), ("place", pa.int32())]))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rare = [prefix(word, counts) for word in batch.column("word").to_pylist()]
-            columns = [[[{"gram": g, "place": at} for _, g, at in grams] for grams in some] for some in (map(pivots, rare), rare)]
+            places = ([[place for _, _, place in grams] for grams in some] for some in (map(pivots, rare), rare))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *(pa.array(c, kind) for c in columns)], names=[*batch.schema.names, "pivots", "prefix"]
+                [*batch.columns, *(pa.array(p, pa.list_(pa.int32())) for p in places)], names=[*batch.schema.names, "pivots", "prefix"]
             )
 
-    entry = "array<struct<gram: string, place: int>>"
-    return stored(words.select("word", "n").mapInArrow(sign, f"word string, n long, pivots {entry}, prefix {entry}"), "signed-words")
+    return stored(words.select("word", "n").mapInArrow(sign, "word string, n long, pivots array<int>, prefix array<int>"), "signed-words")
+
+
+def _key(low: str, high: str, grown: str) -> str:
+    """SQL for a hash of a word without stretch ``slice`` of the ``_SLICES``
+    that lie between the places ``low`` and ``high``.  Places are those of the
+    filed word; a word that is shorter than it by ``grown`` lacks as much of
+    the stretch."""
+    cut = f"({low} + ({high} - {low}) * (slice + %d) div {_SLICES})"
+    start, end = cut % 0, f"{cut % 1} - {grown}"
+    words = f"substring(word, 1, {start}), substring(word, {end} + 1)"
+    return f"CASE WHEN {end} >= {start} THEN xxhash64(length(word) + {grown}, {start}, {end} + {grown}, {words}) END"
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -112,30 +123,32 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` has distinct words of at least four characters in ``word`` and
     their counts in ``n``.
+
+    An edit leaves one pivot whole and lies on a known side of it: behind the
+    first pivot or before the second.  That side is cut into slices, and all
+    but one slice are equal in both words.  So words meet where everything
+    outside a slice agrees, and few pairs are left to verify.
     """
     signed = _signed(words)
-    length = F.length("word")
-    # One edit moves a gram behind it by as much as it changes the length.
-    shifts = [F.struct(F.lit(grown).alias("grown"), F.lit(moved).alias("moved")) for grown, moved in
-              ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))]
-    cell = ["gram", "place", "length"]
-    filed = signed.select("word", "n", length.alias("length"), F.inline("prefix"))
+    slices = F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))).alias("slice")
+    filed = signed.select("word", "n", F.explode("prefix").alias("place")).select("*", slices)
+    before, behind = _key("0", "place", "0"), _key("(place + 2)", "length(word)", "0")
+    filed = filed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(F.expr(before), F.expr(behind))).alias("cell"))
     # Full cells are cut into parts, and pivots go to every part.
-    parts = filed.groupBy(*cell).agg(F.ceil(F.count("word") / _CELL).alias("parts"))
-    full = parts.where("parts > 1")
-    filed = filed.join(full, cell, "left").select(
-        *cell, F.pmod(F.xxhash64("word"), F.coalesce("parts", F.lit(1))).alias("part"), F.col("word").alias("near"), F.col("n").alias("near_n")
-    )
+    full = filed.groupBy("cell").agg(F.ceil(F.count("near") / _CELL).alias("parts")).where("parts > 1")
+    filed = filed.join(full, "cell", "left").withColumn("part", F.pmod(F.xxhash64("near"), F.coalesce("parts", F.lit(1)))).drop("parts")
+    looking = signed.select("word", "n", "pivots", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("grown")).select("*", slices)
+    before, behind = _key("0", "(pivots[1] + grown)", "grown"), _key("(pivots[0] + 2)", "(length(word) + grown)", "grown")
     looking = (
-        signed.select("word", "n", length.alias("length"), F.inline("pivots"))
-        .withColumn("shift", F.explode(F.array(*shifts)))
-        .select("word", "n", "gram", (F.col("place") + F.col("shift.moved")).alias("place"), (F.col("length") + F.col("shift.grown")).alias("length"))
-        .join(full, cell, "left")
+        looking.select("word", "n", F.explode(F.array(F.expr(before), F.expr(behind))).alias("cell"))
+        .where("cell IS NOT NULL")
+        .join(full, "cell", "left")
         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)))
+        .drop("parts")
     )
     # Spark checks this while it joins, so pairs that fail are never rows.
     one_edit = F.levenshtein("word", "near", 1) == 1
-    met = looking.join(filed, [*cell, "part"]).where(one_edit).select("word", "n", "near", "near_n")
+    met = looking.join(filed, ["cell", "part"]).where(one_edit).select("word", "n", "near", "near_n")
     back = met.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return met.unionByName(back).select("word", "near", "near_n").distinct()
 
