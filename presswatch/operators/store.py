@@ -1,12 +1,17 @@
-"""The article store: append-only Parquet folders plus a score table.
+"""The article store: append-only Parquet folders.
 
-Stored rows never change.  Each load (one ingest run or one landed batch)
+Stored files never change.  Each load (one ingest run or one landed batch)
 is written to its own folder ``articles/load=<name>``; a load folder with a
 ``_SUCCESS`` marker is complete, which makes replays detectable and lets a
-failed load be rewritten.  Sentiment labels computed later go to
-``scores/load=<name>`` as ``(id, compound, sentiment)``; the ``news`` view is
-the articles left-joined to their scores.  An optional read-only ``base``
-table (an existing ``news`` table) is the store's starting content.
+failed load be rewritten.  An optional read-only ``base`` table (an existing
+``news`` table) is the store's starting content and counts as a load.
+
+Articles arrive without a sentiment.  A labelling run writes every unlabelled
+row of a load anew, with its label, to ``labelled/run=<run>/load=<name>``.
+Once the run is complete, these rows take the place of the load's unlabelled
+rows, so readers see the labels without a join.  Labels that a stream finds go
+to ``scores/load=<name>`` first, as ``(id, compound, sentiment)``; reads join
+them to unlabelled rows until the next labelling run has taken them in.
 
 Articles lie in date order inside the files of a load, and compaction gives
 each file its own range of dates, so that a report reads only the parts of
@@ -16,6 +21,7 @@ files that its window meets.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +53,16 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def _partitions(spark: SparkSession, folder: str, key: str) -> list[str]:
+    """The values of a folder's partition folders ``key=<value>``."""
+    if not _fs_exists(spark, folder):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    names = (status.getPath().getName() for status in found if status.isDirectory())
+    return sorted(name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}="))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,6 +70,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
+LOADED = T.StructType(NEWS.fields + [T.StructField("load", T.StringType())])
+LABELLED = T.StructType(LOADED.fields + [T.StructField("compound", T.DoubleType())])
+#: The name under which the starting content counts as a load.
+BASE = "base"
+
+
 class ArticleStore:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
@@ -69,6 +91,9 @@ class ArticleStore:
     def scores_dir(self) -> str:
         return f"{self.root}/scores"
 
+    def labelled_dir(self, run: str) -> str:
+        return f"{self.root}/labelled/run={run}"
+
     def load_dir(self, load: str) -> str:
         return f"{self.articles_dir}/load={load}"
 
@@ -82,8 +107,7 @@ class ArticleStore:
     def _appended(self, exclude_load: str | list[str] | None = None) -> DataFrame | None:
         if not _fs_exists(self.spark, self.articles_dir):
             return None
-        schema = T.StructType(NEWS.fields + [T.StructField("load", T.StringType())])
-        df = self.spark.read.schema(schema).parquet(self.articles_dir)
+        df = self.spark.read.schema(LOADED).parquet(self.articles_dir)
         if exclude_load:
             excluded = [exclude_load] if isinstance(exclude_load, str) else list(exclude_load)
             df = df.filter(~F.col("load").isin(*excluded))
@@ -125,23 +149,67 @@ class ArticleStore:
         schema = T.StructType(SCORES.fields + [T.StructField("load", T.StringType())])
         return self.spark.read.schema(schema).parquet(self.scores_dir)
 
+    def _labelled_runs(self) -> dict[str, list[str]]:
+        """The loads that each complete labelling run went through."""
+        runs = _partitions(self.spark, f"{self.root}/labelled", "run")
+        done = [run for run in runs if _fs_exists(self.spark, f"{self.labelled_dir(run)}/_SUCCESS")]
+        return {run: _partitions(self.spark, self.labelled_dir(run), "load") for run in done}
+
+    def labelled(self, *runs: str) -> DataFrame:
+        """The rows written by some labelling runs, with ``load`` and ``compound``."""
+        rows = self.spark.read.schema(LABELLED)
+        parts = [rows.parquet(self.labelled_dir(run)) for run in runs if _partitions(self.spark, self.labelled_dir(run), "load")]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], LABELLED)
+
+    def _versions(self) -> DataFrame:
+        """Every stored row as it is now, with its ``load``."""
+        parts = []
+        if self.base is not None:
+            parts.append(self.spark.read.schema(NEWS).parquet(self.base).withColumn("load", F.lit(BASE)))
+        if _fs_exists(self.spark, self.articles_dir):
+            parts.append(self.spark.read.schema(LOADED).parquet(self.articles_dir))
+        if not parts:
+            raise FileNotFoundError(f"no article store at {self.root}")
+        rows = reduce(DataFrame.unionByName, parts)
+        runs = {run: loads for run, loads in self._labelled_runs().items() if loads}
+        if not runs:
+            return rows
+        replaced = sorted({load for loads in runs.values() for load in loads})
+        kept = rows.where(F.col("sentiment").isNotNull() | ~F.col("load").isin(replaced))
+        return kept.unionByName(self.labelled(*runs).drop("compound"))
+
+    def pending_scores(self) -> DataFrame | None:
+        """``(id, compound, sentiment)`` of scores that no labelling run has
+        taken in yet; of several of one article the first load's counts."""
+        taken = []
+        if _fs_exists(self.spark, f"{self.root}/taken"):
+            taken = [r.load for r in self.spark.read.schema("load string").parquet(f"{self.root}/taken").collect()]
+        if not set(_partitions(self.spark, self.scores_dir, "load")) - set(taken):
+            return None
+        scores = self._score_loads().where(~F.col("load").isin(taken))
+        first = F.min_by(F.struct("compound", "sentiment"), "load").alias("first")
+        return scores.groupBy("id").agg(first).select("id", "first.*")
+
     def news(self) -> DataFrame:
-        """The article table with sentiment filled in from the score table.
-        A label present in the articles is never replaced; of several scores
-        of one article the first load's counts."""
-        articles = self.articles()
-        scores = self._score_loads()
+        """The article table.  A label present in the articles is never
+        replaced; pending scores are joined to the rows without one."""
+        rows, scores = self._versions().select(*NEWS_COLUMNS), self.pending_scores()
         if scores is None:
-            return articles
-        scored = scores.groupBy("id").agg(F.min_by("sentiment", "load").alias("_scored"))
-        return articles.join(scored, "id", "left").select(
-            *[
-                F.coalesce(F.col("sentiment"), F.col("_scored")).alias("sentiment")
-                if c == "sentiment"
-                else F.col(c)
-                for c in NEWS_COLUMNS
-            ]
-        )
+            return rows
+        waiting = rows.where("sentiment IS NULL").drop("sentiment").join(scores, "id", "left")
+        return rows.where("sentiment IS NOT NULL").unionByName(waiting.select(*NEWS_COLUMNS))
+
+    def scored_ids(self, exclude_load: str) -> DataFrame:
+        """Ids with a label from a labelling run or with a score, those of one
+        load of scores left out."""
+        ids = self.labelled(*self._labelled_runs()).where("sentiment IS NOT NULL").select("id")
+        scores = self.scores(exclude_load)
+        return ids if scores is None else ids.unionByName(scores.select("id"))
+
+    def unlabelled(self) -> DataFrame:
+        """Stored rows without a label, with their ``load``; rows with a
+        pending score are among them."""
+        return self._versions().where("sentiment IS NULL")
 
     def max_id(self, exclude_load: str | list[str] | None = None) -> int:
         row = self.articles(exclude_load).agg(F.max("id").alias("m")).first()
@@ -155,7 +223,7 @@ class ArticleStore:
         """Write the store's current content, labels folded in, as the base
         of a new store at ``target_root`` and return it.
 
-        Reads of the new store need no score join and no per-load folders.
+        Reads of the new store need no per-load folders.
         The progress of landing batches is carried over, so streams resumed
         against the new store do not apply completed batches again.  This
         store is left as it is; switch readers over once the call returns.
@@ -199,8 +267,7 @@ class ArticleStore:
         )
 
     def read_loads(self, loads: list[str]) -> DataFrame:
-        schema = T.StructType(NEWS.fields + [T.StructField("load", T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.articles_dir).filter(F.col("load").isin(*loads))
+        return self.spark.read.schema(LOADED).parquet(self.articles_dir).filter(F.col("load").isin(*loads))
 
     def log_run(self, run: str, started: datetime, rows: int) -> None:
         """Add one line to the log of runs on this store."""
@@ -210,6 +277,30 @@ class ArticleStore:
     def runs(self) -> DataFrame:
         return self.spark.read.schema(RUN_LOG).parquet(f"{self.root}/runs")
 
+    def write_labels(self, labels: DataFrame, run: str) -> int:
+        """Write the unlabelled rows anew with their labels, given as ``(id,
+        compound, sentiment)``, one per id; returns how many got one.
+
+        Each article's text is moved once in its life here, so that no reader
+        has to.  A run counts once it is complete, and takes in the pending
+        scores: ``labels`` must hold them.
+        """
+        taken = _partitions(self.spark, self.scores_dir, "load")
+        obs = Observation(f"labelled_{run}".replace("-", "_"))
+        (
+            self.unlabelled().drop("sentiment").join(labels.select("id", "compound", "sentiment"), "id", "left")
+            .select(*LABELLED.names)
+            .hint("rebalance", F.col("load"))
+            .sortWithinPartitions("load", "published_at")
+            .observe(obs, F.count("sentiment").alias("rows"))
+            .write.mode("overwrite").partitionBy("load")
+            .parquet(self.labelled_dir(run))
+        )
+        if taken:
+            done = self.spark.createDataFrame([(load,) for load in taken], "load string")
+            done.coalesce(1).write.mode("append").parquet(f"{self.root}/taken")
+        return int(obs.get["rows"])
+
     def write_scores(self, scores: DataFrame, load: str) -> int:
         obs = Observation(f"scored_{load}".replace("-", "_"))
         (

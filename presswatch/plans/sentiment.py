@@ -23,11 +23,15 @@ def label_articles(
 def sentiment_backfill(
     store: ArticleStore, lexicon: DataFrame, rules: SentimentRules, load: str, params: RunParams = RunParams()
 ) -> int:
-    """Score every stored article that has no label yet and write the labels
-    to the store's score table; returns how many were scored.  Rows already
-    labelled are never rescored, so a second run scores nothing."""
-    backlog = unscored(store.news())
-    return store.write_scores(label_articles(backlog, lexicon, rules, params), load)
+    """Score every stored article that has no label yet and write the labelled
+    rows to the store; returns how many got a label.  Rows already labelled are
+    never rescored, so a second run labels nothing.  Scores that a stream found
+    are taken over."""
+    backlog, known = unscored(store.unlabelled()), store.pending_scores()
+    if known is not None:
+        backlog = backlog.join(known.select("id"), "id", "left_anti")
+    labels = label_articles(backlog, lexicon, rules, params)
+    return store.write_labels(labels if known is None else labels.unionByName(known), load)
 
 
 def lexicon_switch(
@@ -81,4 +85,4 @@ def run_sentiment_backfill(spark: SparkSession, tables_dir: str, params: RunPara
     second = sentiment_backfill(store, lexicon, rules, "run-2", params)
     if second:
         raise RuntimeError(f"a second backfill scored {second} rows")
-    return spark.read.parquet(store.score_dir("run-1"))
+    return store.labelled("run-1").where("sentiment IS NOT NULL").select("id", "compound", "sentiment")

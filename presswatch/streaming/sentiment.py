@@ -2,7 +2,7 @@
 
 The stream reads the store's article files; each micro-batch scores the
 rows that have no label and writes the labels as one score load named after
-the micro-batch, overwriting on a retry.  The file source checkpoint makes
+the micro-batch, overwriting on a retry; the next labelling run takes them over.  The file source checkpoint makes
 every stored file count once across restarts, so each article is scored
 once.
 """
@@ -30,9 +30,7 @@ class ScoreApplier:
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         load = f"epoch-{epoch_id:010d}"
         backlog = df.filter(F.col("sentiment").isNull()).select("id", "title", "content")
-        scored = self.store.scores(exclude_load=load)
-        if scored is not None:
-            backlog = backlog.join(scored.select("id"), "id", "left_anti")
+        backlog = backlog.join(self.store.scored_ids(exclude_load=load), "id", "left_anti")
         # The load may replace itself, so it is worked out before it is written.
         self.store.write_scores(label_articles(backlog, self.lexicon, self.rules, self.params).checkpoint(), load)
 
