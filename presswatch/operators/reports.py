@@ -1,16 +1,19 @@
 """Coverage reports over the article store.
 
-Every report is rolled up from one aggregate of the report window,
-:func:`coverage_counts`, keyed by ``(day, hour, source, politician,
-sentiment, recent)``.  Its size is bounded by the calendar, the outlets and
-the labels, not by the number of articles, so the per-day windows below
-(trailing means and running totals, ordered by day without a partition key)
-see one row per day and stay small at any data size.  A full report run
-computes the aggregate once and derives all eleven tables from it.
+Every report is rolled up from article counts by the keys that it shows
+(:data:`REPORTS`).  Their number is bounded by the calendar, the outlets and the
+labels, not by the number of articles, so the per-day windows below (trailing
+means and running totals, ordered by day without a partition key) see one row
+per day and stay small at any data size.  A full report run counts once, by
+time and by outlet apart (:func:`report_counts`), and derives all eleven tables
+from that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,19 +27,45 @@ def date_window(news: DataFrame, params: RunParams) -> DataFrame:
     return news.filter(F.col("published_at").between(params.start_col(), params.as_of_col()))
 
 
-def coverage_counts(window: DataFrame, params: RunParams) -> DataFrame:
-    """Article counts of the window by day, hour, source, label, sentiment and
-    whether the article is recent (published at or after ``as_of`` minus
-    ``recent_days``; the cutoff is an instant, not a date)."""
+_BY_TIME = ("day", "hour", "politician", "sentiment", "recent")
+_BY_SOURCE = ("source", "politician", "sentiment")
+_ALL_KEYS = ("source", *_BY_TIME, "month", "weekday_no")
+
+
+def _keyed(window: DataFrame, params: RunParams) -> DataFrame:
+    """The window's articles with every key.  ``recent`` articles are those
+    published at or after ``as_of`` minus ``recent_days`` (an instant, not a
+    date)."""
     cutoff = params.as_of_col() - F.make_dt_interval(F.lit(params.recent_days))
-    return window.groupBy(
-        F.to_date("published_at").alias("day"),
-        F.hour("published_at").alias("hour"),
-        "source",
-        "politician",
-        "sentiment",
-        (F.col("published_at") >= cutoff).alias("recent"),
-    ).agg(F.count(F.lit(1)).alias("n"))
+    time = F.col("published_at")
+    return _calendar(
+        window.select(
+            F.to_date(time).alias("day"), F.hour(time).alias("hour"), "source", "politician", "sentiment",
+            (time >= cutoff).alias("recent"),
+        )
+    )
+
+
+def _calendar(days: DataFrame) -> DataFrame:
+    """Add the month and the weekday (1 = Monday .. 7 = Sunday) of ``day``."""
+    return days.withColumn("month", F.date_format("day", "yyyy-MM")).withColumn(
+        "weekday_no", (F.weekday("day") + 1).cast("int")
+    )
+
+
+def coverage_counts(window: DataFrame, params: RunParams, keys: Sequence[str] = _ALL_KEYS) -> DataFrame:
+    """Article counts ``n`` of the window by some keys."""
+    return _keyed(window, params).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def report_counts(window: DataFrame, params: RunParams) -> DataFrame:
+    """Article counts by time and, apart from them, by outlet, from one scan.
+    ``by_source`` tells the two kinds of rows apart."""
+    keys = list(dict.fromkeys(_BY_TIME + _BY_SOURCE))
+    return (
+        _keyed(window, params).groupingSets([_BY_TIME, _BY_SOURCE], *keys)
+        .agg(F.count(F.lit(1)).alias("n"), (F.grouping("day") == 1).alias("by_source"))
+    )
 
 
 def _count_if(cond: Column) -> Column:
@@ -160,8 +189,7 @@ def monthly_mentions(counts: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Articles per ``yyyy-MM`` month for each person; every month with any
     window article (Mixed-only months too) has a row per person."""
     names = watchlist.names
-    monthly = counts.withColumn("month", F.date_format("day", "yyyy-MM"))
-    return _unpivot(_label_counts(monthly, ["month"], names), ["month"], names, "n")
+    return _unpivot(_label_counts(counts, ["month"], names), ["month"], names, "n")
 
 
 def recent_heatmap(counts: DataFrame, watchlist: Watchlist) -> DataFrame:
@@ -185,8 +213,7 @@ def weekday_pattern(counts: DataFrame, watchlist: Watchlist) -> DataFrame:
             "weekday"
         ),
     )
-    by_weekday = counts.withColumn("weekday_no", (F.weekday("day") + 1).cast("int"))
-    wide = _label_counts(by_weekday, ["weekday_no"], labels)
+    wide = _label_counts(counts, ["weekday_no"], labels)
     filled = weekdays.join(wide, "weekday_no", "left").select(
         "weekday_no", "weekday", *[F.coalesce(F.col(f"_c{i}"), F.lit(0)).cast("long").alias(f"_c{i}") for i in range(len(labels))]
     )
@@ -239,34 +266,42 @@ def top_sources_by_sentiment(counts: DataFrame, params: RunParams) -> DataFrame:
     )
 
 
-REPORTS = (
-    "mentions_timeline",
-    "stacked_mentions",
-    "sentiment_timeline",
-    "sentiment_share",
-    "monthly_mentions",
-    "cumulative_mentions",
-    "top_sources",
-    "top_sources_by_sentiment",
-    "recent_heatmap",
-    "weekday_pattern",
-    "hourly_pattern",
-)
+@dataclass(frozen=True)
+class Report:
+    """A report table: what it counts articles by, and how it is made of the
+    counts."""
+
+    keys: tuple[str, ...]
+    build: Callable[[DataFrame, Watchlist, RunParams], DataFrame]
+
+
+REPORTS = {
+    "mentions_timeline": Report(("day", "politician"), lambda counts, people, _: mentions_timeline(counts, people)),
+    "stacked_mentions": Report(("day", "politician"), lambda counts, people, _: stacked_mentions(counts, people)),
+    "sentiment_timeline": Report(("day", "sentiment"), lambda counts, *_: sentiment_timeline(counts)),
+    "sentiment_share": Report(("politician", "sentiment"), lambda counts, people, _: sentiment_share(counts, people)),
+    "monthly_mentions": Report(("month", "politician"), lambda counts, people, _: monthly_mentions(counts, people)),
+    "cumulative_mentions": Report(("day", "politician"), lambda counts, people, _: cumulative_mentions(counts, people)),
+    "top_sources": Report(("source", "politician"), top_sources),
+    "top_sources_by_sentiment": Report(
+        ("source", "sentiment"), lambda counts, _, params: top_sources_by_sentiment(counts, params)
+    ),
+    "recent_heatmap": Report(("day", "politician", "recent"), lambda counts, people, _: recent_heatmap(counts, people)),
+    "weekday_pattern": Report(("weekday_no", "politician"), lambda counts, people, _: weekday_pattern(counts, people)),
+    "hourly_pattern": Report(("hour", "politician"), lambda counts, people, _: hourly_pattern(counts, people)),
+}
+
+
+def report(name: str, window: DataFrame, watchlist: Watchlist, params: RunParams) -> DataFrame:
+    """One report table, from counts by its own keys."""
+    wanted = REPORTS[name]
+    return wanted.build(coverage_counts(window, params, wanted.keys), watchlist, params)
 
 
 def all_reports(counts: DataFrame, watchlist: Watchlist, params: RunParams) -> dict[str, DataFrame]:
-    """The eleven report tables from one count table."""
+    """The eleven report tables from one table of :func:`report_counts`."""
+    by_time, by_source = _calendar(counts.where("NOT by_source")), counts.where("by_source")
     return {
-        "mentions_timeline": mentions_timeline(counts, watchlist),
-        "stacked_mentions": stacked_mentions(counts, watchlist),
-        "sentiment_timeline": sentiment_timeline(counts),
-        "sentiment_share": sentiment_share(counts, watchlist),
-        "monthly_mentions": monthly_mentions(counts, watchlist),
-        "cumulative_mentions": cumulative_mentions(counts, watchlist),
-        "top_sources": top_sources(counts, watchlist, params),
-        "top_sources_by_sentiment": top_sources_by_sentiment(counts, params),
-        "recent_heatmap": recent_heatmap(counts, watchlist),
-        "weekday_pattern": weekday_pattern(counts, watchlist),
-        "hourly_pattern": hourly_pattern(counts, watchlist),
+        name: wanted.build(by_source if "source" in wanted.keys else by_time, watchlist, params)
+        for name, wanted in REPORTS.items()
     }
-

@@ -24,10 +24,6 @@ def _window(spark: SparkSession, tables_dir: str, params: RunParams) -> DataFram
     return R.date_window(scan_news(spark, table_path(tables_dir, "news")), params)
 
 
-def _counts(spark: SparkSession, tables_dir: str, params: RunParams) -> DataFrame:
-    return R.coverage_counts(_window(spark, tables_dir, params), params)
-
-
 def run_scan_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_news(spark, table_path(tables_dir, "news"))
 
@@ -44,9 +40,7 @@ def run_unscored_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report(name: str):
     def run(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
-        watchlist = read_watchlist(spark, tables_dir)
-        counts = _counts(spark, tables_dir, params)
-        return R.all_reports(counts, watchlist, params)[name]
+        return R.report(name, _window(spark, tables_dir, params), read_watchlist(spark, tables_dir), params)
 
     run.__name__ = f"run_{name}"
     run.__doc__ = f"The {name.replace('_', ' ')} report over the report window of the store."
@@ -67,8 +61,8 @@ run_hourly_pattern = _report("hourly_pattern")
 
 
 def run_daily_mentions(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
-    watchlist = read_watchlist(spark, tables_dir)
-    return R.daily_mentions(_counts(spark, tables_dir, params), watchlist)
+    counts = R.coverage_counts(_window(spark, tables_dir, params), params, ("day", "politician"))
+    return R.daily_mentions(counts, read_watchlist(spark, tables_dir))
 
 
 def run_trending_terms(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
@@ -99,7 +93,7 @@ def report_run(news: DataFrame, watchlist_df: DataFrame, out_dir: str, params: R
     window = R.date_window(news, params)
     exported = export_csv(window, f"{out_dir}/news_csv")
     counts_path = f"{out_dir}/coverage_counts"
-    R.coverage_counts(window, params).write.mode("overwrite").parquet(counts_path)
+    R.report_counts(window, params).write.mode("overwrite").parquet(counts_path)
     counts = news.sparkSession.read.parquet(counts_path)
     for name, df in R.all_reports(counts, watchlist, params).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")

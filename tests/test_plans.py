@@ -7,6 +7,7 @@ import io
 import pytest
 
 from presswatch.config import RunParams
+from presswatch.operators.reports import REPORTS
 from presswatch.plans import ingest, reports, sentiment, steps
 from presswatch.sources.tables import read_table, read_watchlist
 
@@ -54,6 +55,15 @@ def test_reports_prune_columns_and_push_the_window(spark, tables_dir, job):
     assert "GreaterThanOrEqual(published_at" in pushed and "LessThanOrEqual(published_at" in pushed
 
 
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_reports_group_by_their_own_keys(spark, tables_dir, name):
+    plan = _plan(getattr(reports, f"run_{name}")(spark, tables_dir))
+    # The first aggregate is the one over the articles.
+    node = next(part for part in plan.split("\n\n") if "HashAggregate" in part and "partial_count" in part)
+    keys = next(line for line in node.splitlines() if line.startswith("Keys"))
+    assert keys.startswith(f"Keys [{len(REPORTS[name].keys)}]")
+
+
 def test_archive_limit_runs_before_the_shuffle(spark, tables_dir):
     plan = _plan(steps.run_keyword_search(spark, tables_dir))
     assert "WindowGroupLimit" in plan
