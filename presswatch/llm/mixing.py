@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswatch.llm.tables import hash_fraction, running_total, stored
@@ -14,6 +14,13 @@ from presswatch.llm.tables import hash_fraction, running_total, stored
 #: visits the blocks in another order.
 BLOCKS = 256
 _BISECTIONS = 24
+_TOKEN_BYTES = 4
+
+
+def rough_tokens(text: Column | str) -> Column:
+    """About how many tokens a text has, in any script: a quarter of its UTF-8
+    bytes, and 1 at least."""
+    return F.greatest(F.ceil(F.octet_length(F.coalesce(text, F.lit(""))) / _TOKEN_BYTES), F.lit(1))
 
 
 def _bisect(holds: Callable[[float], bool]) -> tuple[float, float]:
@@ -129,11 +136,18 @@ def pass_order(seed: int, number, identity: Sequence[str]):
 
 
 def mix(
-    rows: DataFrame, plan: DataFrame, identity: Sequence[str], source: str = "source", seed: int = 11
+    rows: DataFrame,
+    plan: DataFrame,
+    identity: Sequence[str],
+    source: str = "source",
+    seed: int = 11,
+    copy: str = "copy",
+    place: str = "mix_order",
 ) -> DataFrame:
-    """Each row as often as the plan reads it, with ``copy`` (from 0) and
-    ``mix_order``: sorted by it, every stretch of the output holds the sources
-    at their weights.
+    """Each row as often as the plan reads it, with its number among its copies
+    (from 0) in ``copy`` and its place in ``place``: sorted by it, every
+    stretch of the output holds the sources at their weights.  Columns of these
+    two names are replaced.
 
     Only the plan, one row per source, is joined to ``rows``, so texts are not
     shuffled while the plan is small.  Rows equal in ``identity`` share their
@@ -148,7 +162,7 @@ def mix(
         .join(known, "_source")
         .withColumn("_copies", copies)
         .where("_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-        .withColumn("mix_order", (F.col("copy") + pass_order(seed, F.col("copy"), identity)) / F.col("_passes"))
+        .withColumn(copy, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+        .withColumn(place, (F.col(copy) + pass_order(seed, F.col(copy), identity)) / F.col("_passes"))
         .drop("_source", "_passes", "_cut", "_copies")
     )

@@ -14,22 +14,27 @@ from pyspark.sql import functions as F
 
 from presswatch.llm.tables import hash_fraction, running_total, stored
 from presswatch.llm.tokenizing import load_encoding, token_ids
+from presswatch.operators.numbering import number_rows
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
 #: Lengths that share a sequence, and the number of such sequences.
 Bins = list[tuple[tuple[int, ...], int]]
+#: The widest gap, as a share of a sequence, that is filled exactly.
+_GAP = 1 / 8
 #: More than any number of pieces of one length.
 _RANKS = 1 << 44
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, *keep: str) -> DataFrame:
     """Cut every document's token ids, closed by ``end_id``, into pieces of at
     most ``capacity`` tokens; only the first of several may be shorter.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` and
     ``length`` in the document's ids and ``ids_crc32``, the CRC-32 of the ids
     as little-endian unsigned 32-bit numbers.  Null and empty texts consist of
-    ``end_id`` alone.  Repeated rows give repeated pieces.
+    ``end_id`` alone.  Repeated rows give repeated pieces.  Columns named in
+    ``keep`` are kept.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,13 +49,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
                     owners.append(row)
                     rows.append((piece, a, b - a, zlib.crc32(ids[a:b])))
             piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 4).T
+            owner = pa.array(owners, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owners, pa.int64())), pa.array(piece.astype(np.int32)),
-                 pa.array(start), pa.array(length), pa.array(crc)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                [batch.column("doc_id").take(owner), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
+                 pa.array(crc), *(batch.column(name).take(owner) for name in keep)],
+                names=[*PIECE_COLUMNS, *keep],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    schema = ", ".join([PIECES, *(f"{f.name} {f.dataType.simpleString()}" for f in docs.select(*keep).schema)])
+    return docs.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(cut, schema)
 
 
 class _Stock:
@@ -72,8 +79,9 @@ class _Stock:
         return times > 0
 
     def pairs(self, total: int) -> Iterator[tuple[int, int]]:
-        """Lengths in stock, larger first, that add up to ``total``."""
-        larger = np.arange(total - 1, (total - 1) // 2, -1)
+        """Lengths in stock that add up to ``total``, most even pairs first:
+        short pieces fill what nothing else does, so they are spared."""
+        larger = np.arange((total + 1) // 2, total)
         for a in larger[(self.left[larger] > 0) & (self.left[total - larger] > 0)]:
             yield int(a), int(total - a)
 
@@ -86,7 +94,7 @@ class _Stock:
             return True
         there = (self.left > 0).astype(np.int64)
         sums = np.convolve(there[:gap], there[:gap])[: gap + 1] > 0  # of two lengths
-        thirds = np.arange(gap - 2, 0, -1)
+        thirds = np.arange((gap + 2) // 3, gap - 1)
         for c in thirds[(there[thirds] > 0) & sums[gap - thirds]] if gap > 2 else ():
             if any(self.use((length, int(c), *pair)) for pair in self.pairs(int(gap - c))):
                 return True
@@ -120,20 +128,19 @@ def _best_fit(stock: _Stock, capacity: int) -> Bins:
 def plan_sequences(counts: dict[int, int], capacity: int) -> Bins:
     """Which lengths share a sequence, and how many sequences look so.
 
-    Longest first, each length is joined with one, two or three others that
-    exactly fill its sequence, as often as the counts allow; what is left is
-    packed best fit.  A small stock can run out of partners that way, so the
-    plan that packs everything best fit is taken where it needs fewer
-    sequences.  Only counts by length matter: the work depends on ``capacity``
-    and not on the number of pieces.
+    Longest first, each length that leaves a gap of at most ``_GAP`` of a
+    sequence is joined with one, two or three others that exactly fill it, as
+    often as the counts allow; what is left is packed best fit.  Exact
+    combinations for wider gaps would use up pieces that the rest needs.  Only
+    counts by length matter: the work depends on ``capacity`` and not on the
+    number of pieces.
     """
     stock = _Stock(counts, capacity)
     stock.use((capacity,))
-    for length in range(capacity - 1, 0, -1):
+    for length in range(capacity - 1, int(capacity * (1 - _GAP)), -1):
         while stock.left[length] and stock.fill(length, capacity - length):
             pass
-    plans = stock.bins + _best_fit(stock, capacity), _best_fit(_Stock(counts, capacity), capacity)
-    return min(plans, key=lambda plan: sum(times for _, times in plan))
+    return stock.bins + _best_fit(stock, capacity)
 
 
 def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
@@ -178,3 +185,17 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """The pieces of all documents with the sequences that hold them."""
     return pack(stored(token_pieces(docs, tokenizer, capacity, end_id), "token-pieces"), capacity)
+
+
+def pack_in_order(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+    """Like :func:`pack_documents`, with the sequences numbered from 0 in the
+    order in which ``docs`` are stored: a sequence stands where its first
+    document does."""
+    placed = docs.select("doc_id", "text", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    pieces = stored(token_pieces(placed, tokenizer, capacity, end_id, "_file", "_row"), "token-pieces")
+    packed = stored(pack(pieces, capacity), "packed-pieces")
+    first = packed.groupBy("sequence_id").agg(F.min(F.struct("_file", "_row")).alias("_first"))
+    numbers = number_rows(first.select("sequence_id", "_first.*"), ["_file", "_row", "sequence_id"], 0, "_number")
+    return packed.join(numbers.select("sequence_id", "_number"), "sequence_id").select(
+        *PIECE_COLUMNS, F.col("_number").alias("sequence_id"), "offset"
+    )

@@ -64,9 +64,7 @@ def run_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as often and in the order that the source mixture reads them."""
-    docs = _table(spark, folder, "documents").select(
-        "doc_id", "source", F.size(F.split(F.coalesce("text", F.lit("")), r"\s+")).alias("tokens")
-    )
+    docs = _table(spark, folder, "documents").select("doc_id", "source", mixing.rough_tokens("text").alias("tokens"))
     docs = stored(docs, "source-tokens")
     plan = mixing.mixing_plan(docs, ["doc_id"], most_repeats=MOST_REPEATS)
     return mixing.mix(docs, plan, ["doc_id"])

@@ -13,7 +13,8 @@ from presswatch.llm.tables import hash_fraction, running_total
 def stratified_shards(
     rows: DataFrame, identity: Sequence[str], shards: int, source: str = "source", seed: int = 7
 ) -> DataFrame:
-    """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... in it).
+    """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... in it);
+    columns of these names are replaced.
 
     Every source's rows are shuffled by a seeded hash of ``identity`` and get
     their fractional rank in the source.  The order of these ranks interleaves

@@ -1,5 +1,6 @@
 """Token counts and packed sequences against the tokenizer library."""
 
+import os
 import zlib
 from collections import Counter
 
@@ -14,21 +15,22 @@ from presswatch.llm.token_counts import PieceCounts, with_token_counts
 from presswatch.llm.tokenizing import load_encoding, token_ids, tokenizer_file
 
 FILE = tokenizer_file("byte_bpe_50k.json")
+LIBRARY = Tokenizer.from_file(FILE)
 
 
 @pytest.fixture(scope="module")
 def library():
-    return Tokenizer.from_file(FILE)
+    return LIBRARY
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(" \n\t'sre1a.!")), max_size=40))
 def test_ids_and_counts_equal_the_library(text):
-    ids = Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids if len(text) % 97 == 96 else None
+    ids = LIBRARY.encode(text, add_special_tokens=False).ids
     encoding = load_encoding(FILE)
     got = encoding.encode(text, allowed_special="all")
     assert PieceCounts(encoding).total(text) == len(got)
-    assert ids is None or ids == got
+    assert ids == got
 
 
 @pytest.mark.parametrize("space", [" ", "\n", " \u3000\t"])
@@ -73,6 +75,14 @@ def test_packing_keeps_every_token(spark, small_dir, odd_docs, no_docs, library)
     texts = [r.text for r in docs.select("text").collect()]
     used, least = check_packed(packing.pack_documents(docs, FILE).collect(), texts, library, 1024)
     assert used <= least + 2
+    ordered = packing.pack_in_order(docs, FILE).collect()
+    assert check_packed(ordered, texts, library, 1024)[0] == used
+    # Sequences are numbered in the order of their first documents.
+    place = {r.doc_id: i for i, r in enumerate(docs.collect())}
+    first = {}
+    for r in ordered:
+        first[r.sequence_id] = min(first.get(r.sequence_id, len(place)), place[r.doc_id])
+    assert sorted(first) == list(range(used)) and [first[i] for i in range(used)] == sorted(first.values())
     check_packed(packing.pack_documents(odd_docs, FILE, 64).collect(), [r.text for r in odd_docs.collect()], library, 64)
     assert packing.pack_documents(no_docs, FILE).count() == 0
 
@@ -89,5 +99,15 @@ def test_plans_use_every_length_once(counts):
 
 
 def test_gaps_are_filled_exactly():
-    plan = packing.plan_sequences({70: 3, 30: 1, 20: 1, 10: 4}, 100)
-    assert sorted(sum(lengths) for lengths, _ in plan) == [100, 100, 100]
+    plan = packing.plan_sequences({90: 1, 94: 1, 10: 1, 2: 3, 88: 1, 7: 1, 5: 1}, 100)
+    assert {(90, 10), (94, 2, 2, 2), (88, 7, 5)} == {lengths for lengths, _ in plan}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_exact_combinations_cost_no_sequence(spark, folder):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "documents.parquet"))
+    pieces = packing.token_pieces(docs, FILE, 1024, 2)
+    counts = {n: c for n, c in pieces.groupBy("length").count().collect()}
+    plan = packing.plan_sequences(counts, 1024)
+    best_fit = packing._best_fit(packing._Stock(counts, 1024), 1024)
+    assert sum(times for _, times in plan) <= sum(times for _, times in best_fit)
