@@ -35,15 +35,17 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources so that sources weigh more evenly, and
     put all in the mixture's order; no document is lost."""
-    words = F.size(F.split(F.coalesce("text", F.lit("")), r"\s+"))
-    tokens = stored(docs.select("doc_id", "source", words.alias("tokens")), "source-tokens")
+    tokens = stored(docs.select("doc_id", "source", mixing.rough_tokens("text").alias("tokens")), "source-tokens")
     plan = mixing.mixing_plan(tokens, ["doc_id"], most_repeats=MOST_REPEATS)
-    return mixing.mix(docs, plan, ["doc_id"]).orderBy("mix_order").select(docs.columns)
+    mixed = mixing.mix(docs, plan, ["doc_id"], copy="_mix_copy", place="_mix_place")
+    # The next stage reads the order from the stored rows.
+    return mixed.orderBy("_mix_place").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 1024."""
-    return packing.pack_documents(docs, tokenizer_file(TOKENIZER))
+    """Pack the documents' tokens into sequences of 1024, numbered in the
+    order of the mixture."""
+    return packing.pack_in_order(docs, tokenizer_file(TOKENIZER))
 
 
 STAGES = [
