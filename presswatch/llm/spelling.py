@@ -26,7 +26,7 @@ _GRAMS = 1 << 16
 #: Grams among which two of three are disjoint.
 _PREFIX = 3
 #: Slices of a word's part beside a pivot, one of which may differ.
-_SLICES = 3
+_SLICES = 2
 #: Words that one pivot meets in one task, about.
 _CELL = 4096
 
@@ -134,17 +134,23 @@ def near_words(words: DataFrame) -> DataFrame:
     filed = signed.select("word", "n", F.explode("prefix").alias("place")).select("*", slices)
     before, behind = _key("0", "place", "0"), _key("(place + 2)", "length(word)", "0")
     filed = filed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(F.expr(before), F.expr(behind))).alias("cell"))
-    # Full cells are cut into parts, and pivots go to every part.
-    full = filed.groupBy("cell").agg(F.ceil(F.count("near") / _CELL).alias("parts")).where("parts > 1")
-    filed = filed.join(full, "cell", "left").withColumn("part", F.pmod(F.xxhash64("near"), F.coalesce("parts", F.lit(1)))).drop("parts")
+    # Cells are counted in groups, so that few rows are shuffled for it.  Full
+    # groups are cut into parts, and pivots go to every part.
+    group = F.pmod("cell", F.lit(max(1, 4 * filed.count() // _CELL))).alias("group")
+    full = stored(filed.groupBy(group).agg(F.ceil(F.count("near") / _CELL).alias("parts")).where("parts > 1"), "full-cells")
+    filed = (
+        filed.join(full, group == full["group"], "left")
+        .withColumn("part", F.pmod(F.xxhash64("near"), F.coalesce("parts", F.lit(1))).cast("int"))
+        .drop("group", "parts")
+    )
     looking = signed.select("word", "n", "pivots", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("grown")).select("*", slices)
     before, behind = _key("0", "(pivots[1] + grown)", "grown"), _key("(pivots[0] + 2)", "(length(word) + grown)", "grown")
     looking = (
         looking.select("word", "n", F.explode(F.array(F.expr(before), F.expr(behind))).alias("cell"))
         .where("cell IS NOT NULL")
-        .join(full, "cell", "left")
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)))
-        .drop("parts")
+        .join(full, group == full["group"], "left")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)).cast("int") - 1)))
+        .drop("group", "parts")
     )
     # Spark checks this while it joins, so pairs that fail are never rows.
     one_edit = F.levenshtein("word", "near", 1) == 1
