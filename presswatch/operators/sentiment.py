@@ -108,14 +108,34 @@ def _clean_text(text: Column, phrases: list[str]) -> Column:
     spaced = F.regexp_replace(F.translate(text, "\u2019", "'"), r"(?U)\s+", " ")
     stripped = F.regexp_replace(spaced, _STRIPPABLE, "$1")
     clean = F.trim(F.regexp_replace(F.regexp_replace(stripped, _ONE_CHAR, ""), " +", " "))
-    for phrase in phrases:
-        words = phrase.split(" ")
-        written = " ".join(f"({re.escape(w)})" for w in words)
-        joined = "_".join(f"${i + 1}" for i in range(len(words)))
-        clean = F.regexp_replace(clean, rf"(?iu)(?<!\S){written}(?!\S)", joined)
+    for pattern in _phrase_gaps(phrases):
+        clean = F.regexp_replace(clean, pattern, "_")
     return clean
 
 
+def _phrase_gaps(phrases: list[str]) -> list[str]:
+    """Regexes for the spaces inside the phrases: one for all of them, but a
+    phrase that may begin with the end of another one has its own, so that the
+    first of two such phrases gets the words that both claim."""
+
+    def chained(a: list[str], b: list[str]) -> bool:
+        return any(a[-k:] == b[:k] for k in range(1, min(len(a), len(b)))) and a != b
+
+    split = [phrase.split(" ") for phrase in phrases]
+    alone = [words for words in split if any(chained(words, other) or chained(other, words) for other in split)]
+    together = [words for words in split if words not in alone]
+    groups = [[words] for words in alone] + ([together] if together else [])
+    gaps = [
+        [
+            rf"(?={re.escape(' '.join(words[k:]))}(?!\S))(?<=(?<!\S){re.escape(' '.join(words[:k]))} )"
+            for words in group
+            for k in range(1, len(words))
+        ]
+        for group in groups
+    ]
+    return [rf"(?iu) (?:{'|'.join(found)})" for found in gaps]
+
+
 def _tokens(clean: Column) -> Column:
     return F.when(clean == "", F.array().cast("array<string>")).otherwise(F.split(clean, r"\s+"))
 
