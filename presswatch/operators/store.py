@@ -20,6 +20,7 @@ files that its window meets.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -152,7 +153,7 @@ class ArticleStore:
     def _labelled_runs(self) -> dict[str, list[str]]:
         """The loads that each complete labelling run went through."""
         runs = _partitions(self.spark, f"{self.root}/labelled", "run")
-        done = [run for run in runs if _fs_exists(self.spark, f"{self.labelled_dir(run)}/_SUCCESS")]
+        done = [run for run in runs if self.has_labels(run)]
         return {run: _partitions(self.spark, self.labelled_dir(run), "load") for run in done}
 
     def labelled(self, *runs: str) -> DataFrame:
@@ -206,10 +207,15 @@ class ArticleStore:
         scores = self.scores(exclude_load)
         return ids if scores is None else ids.unionByName(scores.select("id"))
 
-    def unlabelled(self) -> DataFrame:
-        """Stored rows without a label, with their ``load``; rows with a
-        pending score are among them."""
-        return self._versions().where("sentiment IS NULL")
+    def has_labels(self, run: str) -> bool:
+        """Whether a labelling run is complete."""
+        return _fs_exists(self.spark, f"{self.labelled_dir(run)}/_SUCCESS")
+
+    def unlabelled(self, without: Sequence[str] = ()) -> DataFrame:
+        """Stored rows without a label, with their ``load``, except those of
+        some loads; rows with a pending score are among them."""
+        rows = self._versions().where("sentiment IS NULL")
+        return rows.where(~F.col("load").isin(list(without))) if without else rows
 
     def max_id(self, exclude_load: str | list[str] | None = None) -> int:
         row = self.articles(exclude_load).agg(F.max("id").alias("m")).first()
@@ -277,9 +283,10 @@ class ArticleStore:
     def runs(self) -> DataFrame:
         return self.spark.read.schema(RUN_LOG).parquet(f"{self.root}/runs")
 
-    def write_labels(self, labels: DataFrame, run: str) -> int:
-        """Write the unlabelled rows anew with their labels, given as ``(id,
-        compound, sentiment)``, one per id; returns how many got one.
+    def write_labels(self, labels: DataFrame, run: str, without: Sequence[str] = ()) -> int:
+        """Write the unlabelled rows, except those of some loads, anew with
+        their labels, given as ``(id, compound, sentiment)``, one per id;
+        returns how many got one.
 
         Each article's text is moved once in its life here, so that no reader
         has to.  A run counts once it is complete, and takes in the pending
@@ -288,7 +295,7 @@ class ArticleStore:
         taken = _partitions(self.spark, self.scores_dir, "load")
         obs = Observation(f"labelled_{run}".replace("-", "_"))
         (
-            self.unlabelled().drop("sentiment").join(labels.select("id", "compound", "sentiment"), "id", "left")
+            self.unlabelled(without).drop("sentiment").join(labels.select("id", "compound", "sentiment"), "id", "left")
             .select(*LABELLED.names)
             .hint("rebalance", F.col("load"))
             .sortWithinPartitions("load", "published_at")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +23,25 @@ def label_articles(
 
 
 def sentiment_backfill(
-    store: ArticleStore, lexicon: DataFrame, rules: SentimentRules, load: str, params: RunParams = RunParams()
+    store: ArticleStore,
+    lexicon: DataFrame,
+    rules: SentimentRules,
+    run: str,
+    params: RunParams = RunParams(),
+    without: Sequence[str] = (),
 ) -> int:
     """Score every stored article that has no label yet and write the labelled
     rows to the store; returns how many got a label.  Rows already labelled are
     never rescored, so a second run labels nothing.  Scores that a stream found
-    are taken over."""
-    backlog, known = unscored(store.unlabelled()), store.pending_scores()
+    are taken over.  Loads named in ``without`` wait for a later run, and a run
+    that is already complete is not repeated."""
+    if store.has_labels(run):
+        return 0
+    backlog, known = unscored(store.unlabelled(without)), store.pending_scores()
     if known is not None:
         backlog = backlog.join(known.select("id"), "id", "left_anti")
     labels = label_articles(backlog, lexicon, rules, params)
-    return store.write_labels(labels if known is None else labels.unionByName(known), load)
+    return store.write_labels(labels if known is None else labels.unionByName(known), run, without)
 
 
 def lexicon_switch(

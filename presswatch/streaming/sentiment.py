@@ -15,9 +15,12 @@ from pyspark.sql import types as T
 
 from presswatch.config import RunParams
 from presswatch.operators.sentiment import SentimentRules
-from presswatch.operators.store import ArticleStore
+from presswatch.operators.store import ArticleStore, _fs_exists
+from presswatch.plans.sentiment import label_articles, sentiment_backfill
 from presswatch.schemas import NEWS
-from presswatch.plans.sentiment import label_articles
+
+#: What articles count under until their sentiment arrives.
+UNSCORED = "unscored"
 
 
 class ScoreApplier:
@@ -55,3 +58,55 @@ def label_as_stored(
         .start()
     )
     query.awaitTermination()
+
+
+class LiveSentimentCounts:
+    """Daily counts per person and sentiment, current after every batch.
+
+    Articles count as ``unscored`` when they are appended.  Labels come one
+    batch later: each call labels all articles but those of the newest batch,
+    and their labelled rows give signed changes, one article less under
+    ``unscored`` and one more under its label.  What a call changes is stored
+    under the name of its loads and replaced whole on a retry, so restarts and
+    replays change no count.  Articles dated after ``as_of`` are kept apart by
+    their time and join the counts of the first run whose ``as_of`` has passed.
+    """
+
+    def __init__(self, store: ArticleStore, lexicon: DataFrame, rules: SentimentRules, params: RunParams):
+        self.store = store
+        self.lexicon = lexicon
+        self.rules = rules
+        self.params = params
+        self.folder = f"{store.root}/live_sentiments"
+
+    def _write(self, changes: DataFrame, name: str) -> None:
+        """Write changes, rows with a sentiment and an amount ``n``, summed."""
+        time = F.col("published_at")
+        later = F.when(time > self.params.as_of_col(), time).alias("counts_from")
+        summed = (
+            changes.where(time >= self.params.start_col())
+            .groupBy(F.to_date(time).alias("day"), "politician", "sentiment", later)
+            .agg(F.sum("n").alias("n"))
+        )
+        summed.write.mode("overwrite").parquet(f"{self.folder}/change={name}")
+
+    def start(self, base: DataFrame) -> None:
+        """Count the store's starting content, once per store."""
+        if not _fs_exists(self.store.spark, f"{self.folder}/change=start/_SUCCESS"):
+            self._write(base.withColumn("sentiment", F.coalesce("sentiment", F.lit(UNSCORED))).withColumn("n", F.lit(1)), "start")
+
+    def __call__(self, appended: DataFrame, loads: list[str]) -> None:
+        run = f"live-{loads[-1]}"
+        sentiment_backfill(self.store, self.lexicon, self.rules, run, self.params, without=loads[-1:])
+        keys = ["published_at", "politician"]
+        labelled = self.store.labelled(run).where("sentiment IS NOT NULL").select(*keys, "sentiment")
+        arrived = labelled.withColumn("n", F.lit(1))
+        left = labelled.withColumn("sentiment", F.lit(UNSCORED)).withColumn("n", F.lit(-1))
+        new = appended.select(*keys, F.lit(UNSCORED).alias("sentiment"), F.lit(1).alias("n"))
+        self._write(new.unionByName(left).unionByName(arrived), run)
+
+    def counts(self) -> DataFrame:
+        """``(day, politician, sentiment, n)`` up to this run's ``as_of``."""
+        due = F.col("counts_from").isNull() | (F.col("counts_from") <= self.params.as_of_col())
+        changes = self.store.spark.read.parquet(self.folder).where(due)
+        return changes.groupBy("day", "politician", "sentiment").agg(F.sum("n").alias("n")).where("n <> 0")

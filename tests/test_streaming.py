@@ -3,6 +3,8 @@ across a stop, a restart and a replayed batch."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from presswatch.config import RunParams, Watchlist
 from presswatch.operators.store import ArticleStore
 from presswatch.plans import ingest
@@ -193,3 +195,53 @@ def test_live_counts_take_later_dated_articles_once_they_are_due(spark, tmp_path
 
     assert run(today) == {(1, "Vorlakis"): 1}
     assert run(later) == {(1, "Vorlakis"): 1, (3, "Vorlakis"): 1, (3, "Ostrenko"): 1}
+
+
+def test_live_sentiment_counts_equal_a_recount(spark, tmp_path):
+    from decimal import Decimal
+
+    from presswatch.operators import reports as R
+    from presswatch.operators.sentiment import SentimentRules
+    from presswatch.schemas import LEXICON
+    from presswatch.streaming.sentiment import LiveSentimentCounts
+
+    wl = Watchlist.from_df(watchlist_df(spark))
+    params = RunParams()
+    lexicon = spark.createDataFrame([("good", Decimal("1.90")), ("seed", Decimal("-1.90"))], LEXICON)
+    seed = str(tmp_path / "seed")
+    _seed(spark, seed)
+    landing = str(tmp_path / "landing")
+    store = ArticleStore(spark, str(tmp_path / "store"), base=seed)
+    handled = []
+
+    def run():
+        live = LiveSentimentCounts(store, lexicon, SentimentRules(), params)
+        live.start(store.articles())
+
+        def handle(appended, loads):
+            handled.append(loads)
+            live(appended, loads)
+
+        applier = S.landed_applier(store, wl, params, after_append=handle)
+        S.run_until_caught_up(S.landing_stream(spark, landing, RAW_ARTICLES), applier, str(tmp_path / "checkpoint"))
+        recount = (
+            R.date_window(store.news(), params)
+            .groupBy(F.to_date("published_at").alias("day"), "politician", F.coalesce("sentiment", F.lit("unscored")).alias("sentiment"))
+            .count()
+        )
+        assert _rows(live.counts()) == _rows(recount)
+        return {r.load: r.n for r in store.unlabelled().groupBy("load").agg(F.count("*").alias("n")).collect()}, live
+
+    _land(spark, landing, 0)
+    waiting, _ = run()
+    assert len(waiting) <= 1
+    _land(spark, landing, 1)
+    _land(spark, landing, 2)
+    _land(spark, landing, 1)  # replayed
+    waiting, live = run()
+    # Only the newest batch waits for its labels.
+    assert all(load.endswith(f"{2:010d}") for load in waiting)
+    # A micro-batch that is handled again changes nothing.
+    before = _rows(live.counts())
+    live(store.read_loads(handled[-1]), handled[-1])
+    assert _rows(live.counts()) == before
