@@ -136,7 +136,8 @@ def near_words(words: DataFrame) -> DataFrame:
     filed = filed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(F.expr(before), F.expr(behind))).alias("cell"))
     # Cells are counted in groups, so that few rows are shuffled for it.  Full
     # groups are cut into parts, and pivots go to every part.
-    group = F.pmod("cell", F.lit(max(1, 4 * filed.count() // _CELL))).alias("group")
+    entries = (signed.agg(F.sum(F.size("prefix"))).first()[0] or 0) * 2 * _SLICES
+    group = F.pmod("cell", F.lit(max(1, 4 * entries // _CELL))).alias("group")
     full = stored(filed.groupBy(group).agg(F.ceil(F.count("near") / _CELL).alias("parts")).where("parts > 1"), "full-cells")
     filed = (
         filed.join(full, group == full["group"], "left")
