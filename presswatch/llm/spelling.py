@@ -155,9 +155,12 @@ def near_words(words: DataFrame) -> DataFrame:
     )
     # Spark checks this while it joins, so pairs that fail are never rows.
     one_edit = F.levenshtein("word", "near", 1) == 1
-    met = looking.join(filed, ["cell", "part"]).where(one_edit).select("word", "n", "near", "near_n")
-    back = met.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return met.unionByName(back).select("word", "near", "near_n").distinct()
+    met = looking.join(filed, ["cell", "part"]).where(one_edit)
+    # Most pairs meet in several cells, and from both sides.
+    ends = F.struct("word", "n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"))
+    pairs = met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    ways = [F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{y}.word").alias("near"), F.col(f"{y}.n").alias("near_n")) for x, y in ("ab", "ba")]
+    return pairs.select(F.inline(F.array(*ways)))
 
 
 def spelling_variants(words: DataFrame, times: int = 10) -> DataFrame:
