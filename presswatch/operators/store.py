@@ -16,6 +16,9 @@ them to unlabelled rows until the next labelling run has taken them in.
 Articles lie in date order inside the files of a load, and compaction gives
 each file its own range of dates, so that a report reads only the parts of
 files that its window meets.
+
+Files also hold a 64-bit hash of each URL.  An ingest looks for its URLs among
+these hashes first and then reads the URLs of the files with a possible match.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +79,13 @@ LOADED = T.StructType(NEWS.fields + [T.StructField("load", T.StringType())])
 LABELLED = T.StructType(LOADED.fields + [T.StructField("compound", T.DoubleType())])
 #: The name under which the starting content counts as a load.
 BASE = "base"
+#: Column of the stored files with the hash of the URL; files of a base table
+#: that was not written here lack it.
+URL_HASH = "url_hash"
+
+
+def url_hash() -> Column:
+    return F.xxhash64("url")
 
 
 class ArticleStore:
@@ -130,6 +141,34 @@ class ArticleStore:
             out = out.unionByName(p)
         return out
 
+    def files_with_urls(self, urls: DataFrame, exclude_load: str | list[str] | None = None) -> list[str]:
+        """Stored files that may hold one of ``urls`` (column ``url``), by the
+        hashes of their URLs; files without hashes always may.
+
+        Only the names of files reach the driver, which lists them for every
+        scan anyway.
+        """
+        hashes = urls.where("url IS NOT NULL").select(url_hash().alias(URL_HASH)).distinct()
+        rows = self.spark.read.schema(T.StructType([T.StructField(URL_HASH, T.LongType()), T.StructField("load", T.StringType())]))
+        parts = [] if self.base is None else [rows.parquet(self.base)]
+        if _fs_exists(self.spark, self.articles_dir):
+            excluded = [exclude_load] if isinstance(exclude_load, str) else list(exclude_load or [])
+            parts.append(rows.parquet(self.articles_dir).where(~F.col("load").isin(excluded)))
+        if not parts:
+            return []
+        stored = reduce(DataFrame.unionByName, [part.select(URL_HASH, F.col("_metadata.file_path").alias("file")) for part in parts])
+        unknown = stored.where(F.col(URL_HASH).isNull())
+        possible = stored.join(hashes, URL_HASH, "left_semi").unionByName(unknown)
+        return sorted(unquote(row.file) for row in possible.select("file").distinct().collect())
+
+    def urls_among(self, urls: DataFrame, exclude_load: str | list[str] | None = None) -> DataFrame:
+        """Column ``url`` of the stored files that may hold one of ``urls``:
+        every stored URL that occurs in ``urls``, and others."""
+        files = self.files_with_urls(urls, exclude_load)
+        if not files:
+            return self.spark.createDataFrame([], "url string")
+        return self.spark.read.schema(NEWS).parquet(*files).select("url")
+
     def appended(self) -> DataFrame:
         """Every row appended by loads (the starting content excluded)."""
         appended = self._appended()
@@ -237,7 +276,7 @@ class ArticleStore:
         target = target_root.rstrip("/")
         base = f"{target}/base"
         by_date = self.news().repartitionByRange("published_at", "id").sortWithinPartitions("published_at", "id")
-        by_date.write.mode("overwrite").parquet(base)
+        by_date.withColumn(URL_HASH, url_hash()).write.mode("overwrite").parquet(base)
         for name in ("progress", "landed"):
             if _fs_exists(self.spark, f"{self.root}/{name}"):
                 self.spark.read.parquet(f"{self.root}/{name}").write.mode("overwrite").parquet(f"{target}/{name}")
@@ -254,6 +293,7 @@ class ArticleStore:
             .hint("rebalance")  # few files, however many tasks found articles
             .sortWithinPartitions("published_at")
             .observe(obs, F.count(F.lit(1)).alias("rows"))
+            .withColumn(URL_HASH, url_hash())
             .write.mode("overwrite")
             .parquet(self.load_dir(load))
         )
@@ -266,6 +306,7 @@ class ArticleStore:
             rows.select(*NEWS_COLUMNS, "load")
             .hint("rebalance", F.col("load"))
             .sortWithinPartitions("load", "published_at")
+            .withColumn(URL_HASH, url_hash())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load")

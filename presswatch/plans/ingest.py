@@ -7,9 +7,9 @@ All paths share one append step (:func:`append_candidates`):
    ``bucket_rank`` first, then arrival order (an aggregate over the narrow
    key columns with map-side partial aggregation, so a URL repeated a
    million times is combined before the shuffle);
-2. winners whose URL is already stored are dropped: the store's URL column
-   is first filtered by the batch's URLs with a semi-join that Spark can
-   broadcast, so the store is scanned but not shuffled;
+2. winners whose URL is already stored are dropped: hashes of the stored URLs
+   tell which files may hold one of the batch's URLs, and the URLs of these
+   files are filtered with a semi-join that Spark can broadcast;
 3. the survivors' keys are numbered ``max(id) + 1 ...`` in ``(bucket_rank,
    arrival)`` order without a single-partition window;
 4. the text is joined to the numbered keys once, for the write of one load
@@ -86,11 +86,11 @@ def append_candidates(
     rewritten load sees the same store.
     """
     order = ["bucket_rank", *arrival]
-    stored = store.articles(exclude_load=load)
     # Candidates feed both the winner aggregate and the rows joined to it;
     # keep them so parsing and name detection run once.
     cand = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        stored = store.urls_among(cand, exclude_load=load)
         first_id = store.max_id(exclude_load=load) + 1
         added = store.write_load(numbered_articles(cand, stored, row_key, order, first_id, null_key), load)
     finally:
@@ -117,7 +117,7 @@ def append_batches(
     pass persisted ones.  Returns the appended rows with their ``load``."""
     loads = [load_format % b for b in batch_ids]
     order = ["batch_id", "bucket_rank", *arrival]
-    stored = store.articles(exclude_load=loads)
+    stored = store.urls_among(candidates, exclude_load=loads)
     first_id = store.max_id(exclude_load=loads) + 1
     rows = numbered_articles(candidates, stored, ["batch_id", *row_key], order, first_id, null_key)
     store.write_loads(rows.withColumn("load", F.format_string(load_format, F.col("batch_id"))))

@@ -124,3 +124,28 @@ def test_offsets_can_be_applied_on_ingest(spark, store):
     res = ingest.append_articles(store, rows, wl, RunParams(apply_offset=True), "utc")
     got = {r.url: r.published_at for r in res.rows.collect()}
     assert got == {"v1": dt.datetime(2024, 12, 1, 15, 0), "v2": dt.datetime(2024, 12, 1, 7, 0)}
+
+
+def _loads_read(store, urls):
+    return {part.removeprefix("load=") for f in store.files_with_urls(urls) for part in f.split("/") if part.startswith("load=")}
+
+
+def test_append_reads_urls_only_of_loads_with_a_possible_match(spark, store, tmp_path):
+    for i in range(3):
+        _append(spark, store, [{"seq": i, "title": "Vorlakis", "url": f"https://a.example/load{i}"}], f"load {i}")
+    compacted = store.compact(str(tmp_path / "next"))
+    urls = spark.createDataFrame([("https://a.example/load1",), ("https://a.example/none",), (None,)], "url string")
+    # The starting content has no hashes, so it is always looked through.
+    assert _loads_read(store, urls) == {"load 1"} and len(store.files_with_urls(urls)) == 2
+    assert store.files_with_urls(urls, exclude_load="load 1") == store.files_with_urls(urls.limit(0))
+    assert "https://a.example/load1" in {r.url for r in store.urls_among(urls).collect()}
+    assert compacted.files_with_urls(urls.where("url LIKE '%none'")) == []
+    assert compacted.urls_among(urls.where("url LIKE '%none'")).count() == 0
+
+
+def test_equal_hashes_of_different_urls_drop_nothing(spark, store, monkeypatch):
+    monkeypatch.setattr("presswatch.operators.store.url_hash", lambda: F.lit(1).cast("long"))
+    first = [{"seq": 1, "title": "Vorlakis", "url": "https://a.example/one"}]
+    assert _append(spark, store, first, "first").added == 1
+    second = [*first, {"seq": 2, "title": "Vorlakis", "url": "https://a.example/two"}]
+    assert [r.url for r in _append(spark, store, second, "second").rows.collect()] == ["https://a.example/two"]
