@@ -39,6 +39,7 @@ class RunParams:
     top_sentiment_sources: int = 15
     late_days: int = 20
     trending_words: int = 20
+    usual_days: int = 28
     # Ingest dates: False keeps the store's rule (zone cut off, wall time
     # kept); True applies the zone offset and stores true UTC instants.
     apply_offset: bool = False

@@ -1,4 +1,5 @@
-"""What coverage turns to: rising words and people named together."""
+"""What coverage turns to: rising words, people named together and days of
+unusual coverage."""
 
 from __future__ import annotations
 
@@ -82,3 +83,43 @@ def co_mentions(news: DataFrame, watchlist: Watchlist, params: RunParams) -> Dat
         .groupBy("month", "person_a", "person_b")
         .agg(F.sum(F.when(both, F.col("articles")).otherwise(0)).alias("n"))
     )
+
+
+def coverage_spikes(news: DataFrame, watchlist: Watchlist, params: RunParams) -> DataFrame:
+    """Days on which a tracked person got more articles than ``usual`` plus
+    three standard deviations, with the outlet that had most of them.
+
+    ``usual`` is the mean over the ``usual_days`` calendar days before, days
+    without articles included; the first days of the report window have no such
+    past and are left out.  With S and Q as the sum and the sum of squares of
+    the k earlier counts, n > S/k + 3 sqrt(kQ - S^2)/k is compared in whole
+    numbers, so equality is never a spike.
+    """
+    k = params.usual_days
+    per_source = (
+        date_window(news, params)
+        .filter(F.col("politician").isin(*watchlist.names))
+        .groupBy("politician", F.to_date("published_at").alias("day"), "source")
+        .agg(F.count(F.lit(1)).alias("source_n"))
+    )
+    per_day = per_source.groupBy("politician", "day").agg(
+        F.sum("source_n").alias("n"), F.min(F.struct((-F.col("source_n")).alias("less"), "source")).alias("top")
+    )
+    before = Window.partitionBy("politician").orderBy(F.unix_date("day")).rangeBetween(-k, -1)
+    n = F.col("n").cast("decimal(12,0)")
+    zero = F.lit(0).cast("decimal(12,0)")
+    above = k * n - F.col("s")
+    return (
+        per_day.withColumn("s", F.coalesce(F.sum(n).over(before), zero))
+        .withColumn("q", F.coalesce(F.sum(n * n).over(before), zero))
+        .filter(F.col("day") >= F.date_add(F.to_date(params.start_col()), k))
+        .filter((above > 0) & (above * above > 9 * (k * F.col("q") - F.col("s") * F.col("s"))))
+        .select(
+            "politician",
+            "day",
+            "n",
+            (F.col("s").cast("double") / k).alias("usual"),
+            F.col("top.source").alias("source"),
+            (-F.col("top.less")).alias("source_n"),
+        )
+    )

@@ -143,6 +143,19 @@ def append_articles(
     return append_candidates(store, cand, ["seq"], ["seq"], load)
 
 
+def widen_watchlist(
+    store: ArticleStore, raw: DataFrame, old: Watchlist, new: Watchlist, params: RunParams, load: str
+) -> AppendResult:
+    """Append the landed articles that only the ``new`` watchlist finds.
+    Stored articles keep their labels.  How many articles each label gained is
+    written to ``widened/load=<load>`` of the store."""
+    dropped = detect_entities(raw, old).where(F.size("hits") == 0).drop("hits")
+    result = append_articles(store, dropped, new, params, load)
+    gained = result.rows.groupBy("politician").agg(F.count(F.lit(1)).alias("added"))
+    gained.coalesce(1).write.mode("overwrite").parquet(f"{store.root}/widened/load={load}")
+    return result
+
+
 def ingest_rejections(store: ArticleStore, raw: DataFrame, watchlist: Watchlist, params: RunParams) -> DataFrame:
     """Why each landed row is not appended: ``no_person``, then
     ``duplicate_in_batch`` (another row wins its URL), then

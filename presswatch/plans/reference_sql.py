@@ -730,3 +730,30 @@ API_BACKFILL_INGEST = _api_append("bucket_rank, fetched_at, entity_pos, month_st
 
 # Landing batches in order: an earlier batch wins a URL.
 API_STREAM_INGEST = _api_append("batch_id, bucket_rank, fetched_at, entity_pos, month_start, response_id, pos")
+
+COVERAGE_SPIKES = (
+    "WITH"
+    + _NEWS
+    + """,
+a AS (SELECT politician, CAST(published_at AS DATE) AS day, source FROM w WHERE politician IN (SELECT name FROM watchlist)),
+d AS (
+  SELECT p.name AS politician, CAST(g.t AS DATE) AS day
+  FROM watchlist p, generate_series(TIMESTAMP '2024-09-01', TIMESTAMP '2025-01-15', INTERVAL 1 DAY) g(t)
+),
+c AS (
+  SELECT d.politician, d.day, count(a.day) AS n FROM d LEFT JOIN a ON a.politician = d.politician AND a.day = d.day GROUP BY ALL
+),
+u AS (
+  SELECT c.politician, c.day, any_value(c.n) AS n, CAST(sum(b.n) AS HUGEINT) AS s, CAST(sum(b.n * b.n) AS HUGEINT) AS q
+  FROM c JOIN c b ON b.politician = c.politician AND b.day BETWEEN c.day - 28 AND c.day - 1
+  WHERE c.day >= DATE '2024-09-29' GROUP BY ALL
+),
+t AS (
+  SELECT politician, day, source, count(*) AS source_n,
+         row_number() OVER (PARTITION BY politician, day ORDER BY count(*) DESC, source) AS place
+  FROM a GROUP BY politician, day, source
+)
+SELECT politician, day, n, s / 28.0::DOUBLE AS usual, source, source_n
+FROM u JOIN t USING (politician, day)
+WHERE place = 1 AND 28 * n > s AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s)"""
+)

@@ -75,6 +75,11 @@ def run_co_mentions(spark: SparkSession, tables_dir: str, params: RunParams = Ru
     return trends.co_mentions(news, read_watchlist(spark, tables_dir), params)
 
 
+def run_coverage_spikes(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
+    news = scan_news(spark, table_path(tables_dir, "news"))
+    return trends.coverage_spikes(news, read_watchlist(spark, tables_dir), params)
+
+
 def run_export_csv(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
     """Write the window as CSV below a fresh run folder; return the rows."""
     out = f"{new_run_dir(spark, 'export_csv')}/news_csv"

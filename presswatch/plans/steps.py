@@ -157,6 +157,12 @@ def run_normalize_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("response_id", "pos", "source", "title", "url", "published_raw", "content", "politician")
 
 
+def run_backfill_resume(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
+    ensure_utc(spark)
+    responses = read_table(spark, tables_dir, "api_responses")
+    return api_src.backfill_resume(responses, read_table(spark, tables_dir, "watchlist"), params)
+
+
 def run_backfill_windows(spark: SparkSession, tables_dir: str, params: RunParams = RunParams()) -> DataFrame:
     ensure_utc(spark)
     return api_src.backfill_windows(read_table(spark, tables_dir, "watchlist"), params).select(
