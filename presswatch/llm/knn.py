@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from presswatch.llm.tables import bounded_sample, stored
 
-#: Queries and candidates that one task compares, about.
+#: Queries of a region, about, and the fewest candidates for which one more
+#: task is worth while.
 _QUERIES, _CANDIDATES = 1024, 8192
+#: Most queries, and most candidates, that one task compares, about.  The more
+#: there are, the fewer copies of the vectors are sent.
+_MOST_IN_TASK = 32768
+#: Candidates whose largest product is looked at before their own ones.
+_RUN = 128
 _MOST_PIVOTS = 256
 
 
@@ -70,12 +76,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ties to the smaller id: ``query_id``, ``rank`` (from 1), ``vec_id``,
     ``score``.
 
-    ``vectors`` has ``vec_id`` and ``vector``, an array of longs.  Queries and
-    candidates belong to their nearest pivot.  From the radius of each group
-    of queries and the ``k`` + 1 candidates nearest to each pivot follows how
-    far a group's best answers can be, and only candidates within that bound
-    are sent to the group.  Groups are compared in pieces of bounded size and
-    the pieces' answers merged.
+    ``vectors`` has ``vec_id`` and ``vector``, an array of longs.  Queries
+    belong to the region of their nearest pivot.  From the radius of each
+    region's queries and the ``k`` + 1 candidates nearest to each pivot follows
+    how far a region's best answers can be, and only candidates within that
+    bound are compared with it.  Neighbouring regions share tasks of bounded
+    size, so that a candidate is sent once to all of them, and the tasks'
+    answers are merged.
 
     Rows with a null id or vector take no part; of several rows with one id
     the smallest vector counts.  Shorter vectors are filled with zeros.
@@ -90,7 +97,6 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     total, queries, width, longest = rows.agg(
         F.count("vec_id"), F.count_if("is_query"), F.max(F.size("vector")), F.sqrt(F.max(square))
     ).first()
-    answer = "query_id long, vec_id long, score long"
     if not queries:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = min(_MOST_PIVOTS, -(-queries // _QUERIES))
@@ -102,71 +108,122 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     # An upper bound on the distance of a group's queries to each summarised
     # candidate; one of the k + 1 nearest may be the query itself.
     bounds = np.sort((radius[:, None, None] + apart[:, :, None] + near[None]).reshape(len(radius), -1), axis=1)
-    reach = (bounds[:, min(k, bounds.shape[1] - 1)] + radius) * (1 + 1e-9) + 1e-6
-    parts = np.maximum(1, -(-crowd // _QUERIES))
-    pieces = max(1, -(-total // _CANDIDATES))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Queries to every piece of their group, candidates to every group
-        within reach: ``tile`` numbers group, part and piece."""
+    # Rounding shows most in distances near zero.
+    reach = (bounds[:, min(k, bounds.shape[1] - 1)] + radius) * (1 + 1e-9) + 1e-6 * (longest + 1)
+    # Queries are lined up region by region, and each stretch of the line is a
+    # group that shares its candidates.
+    line = apart[0].argsort()
+    start = np.zeros_like(crowd)
+    start[line] = crowd[line].cumsum() - crowd[line]
+    groups = np.arange(-(-queries // _MOST_IN_TASK))
+    first, last = start // _MOST_IN_TASK, (start + crowd - 1) // _MOST_IN_TASK
+    member = (crowd[:, None] > 0) & (first[:, None] <= groups) & (groups <= last[:, None])
+    pieces = -(-total // max(_CANDIDATES, min(queries, _MOST_IN_TASK)))
+    small = "short" if longest < 2**15 - 1 else "int" if longest < 2**31 - 1 else "long"
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """List the tiles that need a vector, as a query or as a candidate: a
+        tile is one group of queries and one piece of the candidates."""
         for batch in batches:
             found, ids = matrix(batch.column("vector"), width), batch.column("vec_id").to_numpy()
-            asks = batch.column("is_query").to_numpy(zero_copy_only=False).astype(bool)
-            who, tiles, roles = [], [], []
-            groups = space.to_pivots(found, True).argmin(1)
-            asking = np.flatnonzero(asks)
-            part = asking * 0 + ids[asking] // 7 % parts[groups[asking]]
-            for piece in range(pieces):
-                who.append(asking)
-                tiles.append(((groups[asking] << 20) + part) * pieces + piece)
-                roles.append(np.ones(len(asking), bool))
-            distances = space.to_pivots(found, False)
-            for group in np.flatnonzero(crowd):
-                close = np.flatnonzero(distances[:, group] <= reach[group])
-                for part in range(parts[group]):
-                    who.append(close)
-                    tiles.append(((group << 20) + part) * pieces + ids[close] % pieces)
-                    roles.append(np.zeros(len(close), bool))
-            who = pa.array(np.concatenate(who))
+            asking = np.flatnonzero(batch.column("is_query").to_numpy(zero_copy_only=False))
+            mixed = _mixed(ids)
+            region = space.to_pivots(found, True).argmin(1)
+            mine = region[asking]
+            group = (start[mine] + mixed[asking] % np.maximum(crowd[mine], 1)) // _MOST_IN_TASK
+            close = (space.to_pivots(found, False) <= reach).astype(np.float32) @ member.astype(np.float32) > 0
+            who, near_group = np.nonzero(close)
+            tiles = np.concatenate([
+                (group[:, None] * pieces + np.arange(pieces)).ravel(), near_group * pieces + mixed[who] % pieces
+            ])
+            asks = np.arange(len(tiles)) < len(group) * pieces
+            who = np.concatenate([np.repeat(asking, pieces), who])
+            order = who.argsort(kind="stable")
+            ends = np.append(0, np.bincount(who, minlength=len(ids)).cumsum()).astype(np.int32)
+            needed = pa.StructArray.from_arrays([pa.array(tiles[order]), pa.array(asks[order])], ["tile", "asks"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(tiles).astype(np.int64)), pa.array(np.concatenate(roles)),
-                 batch.column("vec_id").take(who), batch.column("vector").take(who)],
-                names=["tile", "asks", "vec_id", "vector"],
+                [batch.column("vec_id"), batch.column("vector"), pa.array(region), pa.ListArray.from_arrays(ends, needed)],
+                names=["vec_id", "vector", "region", "needed"],
             )
 
     def solve(tile: pa.Table) -> pa.Table:
         tile = tile.combine_chunks().sort_by("vec_id")
-        asks = tile["asks"].to_numpy()
+        asks, region = tile["asks"].to_numpy(), tile["region"].to_numpy()
         ids, found = tile["vec_id"].to_numpy(), matrix(whole(tile["vector"]), width)
-        return pa.Table.from_pandas(best_rows(ids[asks], found[asks], ids[~asks], found[~asks], k), preserve_index=False)
-
-    tiles = rows.mapInArrow(send, "tile long, asks boolean, vec_id long, vector array<long>")
+        rows, row_ids = found[~asks], ids[~asks]
+        distances = space.to_pivots(rows, False)
+        best = [_answers([], [], [])]
+        for r in np.unique(region[asks]):
+            mine, close = asks & (region == r), distances[:, r] <= reach[r]
+            best.append(best_rows(ids[mine], found[mine], row_ids[close], rows[close], k, exact_type(longest)))
+        return pa.Table.from_pandas(pd.concat(best), preserve_index=False)
+
+    placed = rows.mapInArrow(
+        place, "vec_id long, vector array<long>, region long, needed array<struct<tile: long, asks: boolean>>"
+    )
+    tiles = placed.select("vec_id", F.col("vector").cast(f"array<{small}>").alias("vector"), "region", F.inline("needed"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        tiles.groupBy("tile").applyInArrow(solve, answer)
+        tiles.groupBy("tile").applyInArrow(solve, "query_id long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
 
 
+def _mixed(ids: np.ndarray) -> np.ndarray:
+    """Numbers that spread evenly whatever step the ids have."""
+    return (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+
+
 def whole(column: pa.ChunkedArray) -> pa.Array:
     joined = column.combine_chunks()
     return joined.chunk(0) if isinstance(joined, pa.ChunkedArray) else joined
 
 
-def best_rows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best candidates of each query, found block by block."""
-    found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
-    for start in range(0, len(query_ids) if len(ids) else 0, 256):
-        mine = query_ids[start : start + 256]
-        scores = products(queries[start : start + 256], rows)
-        scores[mine[:, None] == ids] = np.iinfo(np.int64).min
-        least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
-        a, b = np.nonzero((scores >= least) & (mine[:, None] != ids))
-        some = pd.DataFrame({"query_id": mine[a], "vec_id": ids[b], "score": scores[a, b]})
-        some = some.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-        found.append(some.groupby("query_id").head(k))
+def exact_type(longest: float) -> type:
+    """The fastest type in which inner products of integer vectors up to this
+    length are exact: no partial sum exceeds the product of two lengths."""
+    return np.float32 if longest**2 < 2**24 else np.float64 if longest**2 < 2**52 else np.int64
+
+
+def _answers(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"query_id": query_ids, "vec_id": ids, "score": scores}, dtype="int64")
+
+
+def _largest(values: np.ndarray, n: int) -> np.ndarray:
+    """Places of the ``n`` largest values of each row, ties to the earlier."""
+    return np.argsort(-values, axis=1, kind="stable")[:, :n]
+
+
+def best_rows(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int, kind: type = np.int64
+) -> pd.DataFrame:
+    """The ``k`` best candidates of each query, ties to the smaller id; ``ids``
+    ascend.
+
+    Candidates are cut into short runs.  The ``k`` + 1 best, one of which may be
+    the query itself, lie in the ``k`` + 1 runs with the largest products, ties
+    to the earlier run.  Only these are sorted, however many candidates tie.
+    """
+    found, n, runs = [_answers([], [], [])], len(ids), -(-len(ids) // _RUN)
+    filled = np.zeros((runs * _RUN, rows.shape[1]), kind)
+    filled[:n] = rows
+    # Taking fresh memory for every block would cost more than the products.
+    block = np.empty((min(len(query_ids), 256), len(filled)), kind)
+    for start in range(0, len(query_ids) if n else 0, 256):
+        mine = query_ids[start : start + 256, None]
+        scores = np.matmul(queries[start : start + 256].astype(kind), filled.T, out=block[: len(mine)])
+        scores[:, n:] = -np.iinfo(np.int64).max
+        scores = scores.reshape(len(mine), runs, _RUN)
+        chosen = np.sort(_largest(scores.max(2), k + 1), axis=1)[:, :, None]
+        places = (chosen * _RUN + np.arange(_RUN)).reshape(len(mine), -1)
+        scores = np.take_along_axis(scores, chosen, 1).reshape(len(mine), -1)
+        top = _largest(scores, k + 1)
+        places, scores = np.take_along_axis(places, top, 1), np.take_along_axis(scores, top, 1)
+        good = (places < n) & (ids[np.minimum(places, n - 1)] != mine)
+        a, b = np.nonzero(good & (good.cumsum(1) <= k))
+        found.append(_answers(mine[a, 0], ids[places[a, b]], scores[a, b].astype(np.int64)))
     return pd.concat(found, ignore_index=True)
 
 
